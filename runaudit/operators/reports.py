@@ -18,7 +18,7 @@ SUMMARIES = {
     ("en", "normal"): "Run and output quality are within the policy.",
     ("en", "stale"): "The output is older than the freshness limit allows.",
     ("en", "incomplete"): "The output covers fewer customers than its input.",
-    ("en", "semantic_bug"): "The job's code computes LTV in a way the policy forbids.",
+    ("en", "semantic_bug"): "The job code computes LTV in a way the policy forbids.",
     ("en", "runtime_failure"): "The job failed before writing its output.",
     ("en", "fallback"): "Analysis finished with the evidence that was available.",
     ("ko", "normal"): "실행 결과와 산출물 품질이 정책 기준 안에 있습니다.",

@@ -32,11 +32,23 @@ class Analysis:
     """Named parts of the run analysis over one set of input tables."""
 
     def __init__(self, tables: InputTables, now: dt.datetime | str = DEFAULT_NOW,
-                 endpoint: str = reports.DEFAULT_ENDPOINT, active_version: str = pol.ACTIVE_VERSION):
+                 endpoint: str = reports.DEFAULT_ENDPOINT, active_version: str = pol.ACTIVE_VERSION,
+                 materialize: bool = True):
         self.t = tables
         self.now = now
         self.endpoint = endpoint
         self.active_version = active_version
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Compute a part that many branches read once, into the checkpoint folder.
+
+        The audited runs, their snapshots, replies and metrics are each read by
+        several later joins; without this every branch would re-plan and re-run
+        them (the report plan has hundreds of nodes otherwise), and the lineage
+        of the report would reach back through every input scan.
+        """
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @property
     def now_col(self) -> Column:
@@ -53,7 +65,7 @@ class Analysis:
         req = self.t.analysis_requests.select("source_run_id", "source_job_id", "scenario", "report_locale")
         run = self.runs.select(F.col("run_id").alias("source_run_id"), "job_id", "result_state", "end_time",
                                "duration_ms")
-        return req.join(run, "source_run_id")
+        return self._shared(req.join(run, "source_run_id"))
 
     # --- output quality ---------------------------------------------------
     @cached_property
@@ -62,7 +74,7 @@ class Analysis:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return quality.quality_wide(self.audited, self.profile)
+        return self._shared(quality.quality_wide(self.audited, self.profile))
 
     @cached_property
     def quality_metrics(self) -> DataFrame:
@@ -76,13 +88,13 @@ class Analysis:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return review.capture_sources(self.tasks, self.t.source_files, self.now_col)
+        return self._shared(review.capture_sources(self.tasks, self.t.source_files, self.now_col))
 
     @cached_property
     def latest(self) -> DataFrame:
         """The reply that counts for each audited run."""
         replies = self.t.model_replies.join(self.audited.select("source_run_id"), "source_run_id", "left_semi")
-        return review.latest_replies(replies)
+        return self._shared(review.latest_replies(replies))
 
     @cached_property
     def parsed(self) -> DataFrame:
