@@ -143,14 +143,13 @@ def duration_baselines(runs: DataFrame, n: int = 20, min_history: int = 5) -> Da
     successes = runs.filter(is_success)
     frame = Window.partitionBy("job_id").orderBy(*order).rowsBetween(-(n - 1), 0)
     history = successes.select(
-        "job_id",
+        F.col("job_id").alias("h_job_id"),
         F.row_number().over(Window.partitionBy("job_id").orderBy(*order)).alias("success_rank"),
         *[F.array_sort(F.collect_list(F.col(src).cast("double")).over(frame)).alias(f"h_{dim}")
           for dim, src in DIMENSIONS],
     )
-    joined = with_prior.join(history, (with_prior.job_id == history.job_id)
-                             & (with_prior.prior_successes == history.success_rank), "left") \
-        .drop(history.job_id)
+    joined = with_prior.join(history, (F.col("job_id") == F.col("h_job_id"))
+                             & (F.col("prior_successes") == F.col("success_rank")), "left")
     items = []
     for dim, src in DIMENSIONS:
         hist = F.coalesce(F.col(f"h_{dim}"), F.array().cast("array<double>"))
