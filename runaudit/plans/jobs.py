@@ -441,4 +441,4 @@ def analyze_requests(spark, folder, now=DEFAULT_NOW, endpoint: str = reports.DEF
         store.overwrite("analysis_requests", a.t.analysis_requests)
     done = keys.select("source_run_id", F.lit("COMPLETED").alias("status"), ts(now).alias("updated_at"))
     store.update_by_key("analysis_requests", done, ["source_run_id"], ["status", "updated_at"])
-    return written.join(keys, "source_run_id", "left_semi")
+    return written.join(keys, "source_run_id", "left_semi").select(*written.columns)

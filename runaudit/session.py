@@ -56,9 +56,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     value = tempfile.mkdtemp(prefix="runaudit-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
-    return value
+    return spark.sparkContext.getCheckpointDir() or value
 
 
 def store_root(spark: SparkSession) -> str:

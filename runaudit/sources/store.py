@@ -72,7 +72,7 @@ class TableStore:
         A table never written reads as empty with its fixed schema.
         """
         versions = self.versions(name)
-        if before is not None:
+        if before is not None and versions and versions[-1] >= _version_name(before):
             limit = _version_name(before)
             versions = [v for v in versions if v < limit]
         schema = self.schemas[name]
@@ -94,7 +94,7 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows to a log table."""
-        current = self.read(name)
+        current = self.read(name, before=version)
         return self.write(name, current.unionByName(rows.select(*current.columns)), version)
 
     def insert_if_absent(self, name: str, rows: DataFrame, keys: list[str],
@@ -103,13 +103,13 @@ class TableStore:
 
         The incoming rows must have one row per key.
         """
-        current = self.read(name)
+        current = self.read(name, before=version)
         fresh = rows.select(*current.columns).join(current.select(*keys), keys, "left_anti")
         return self.write(name, current.unionByName(fresh), version)
 
     def upsert(self, name: str, rows: DataFrame, keys: list[str], version: int | None = None) -> DataFrame:
         """Whole-row merge: incoming rows replace rows with the same key."""
-        current = self.read(name)
+        current = self.read(name, before=version)
         kept = current.join(rows.select(*keys), keys, "left_anti")
         return self.write(name, kept.unionByName(rows.select(*current.columns)), version)
 
@@ -120,14 +120,14 @@ class TableStore:
         The keys are given separately so that a key with no new rows still
         loses its old ones.
         """
-        current = self.read(name)
+        current = self.read(name, before=version)
         kept = current.join(key_values.select(*keys).distinct(), keys, "left_anti")
         return self.write(name, kept.unionByName(rows.select(*current.columns)), version)
 
     def update_by_key(self, name: str, changes: DataFrame, keys: list[str], columns: list[str],
                       version: int | None = None) -> DataFrame:
         """Set ``columns`` on rows matched by key; unmatched rows are unchanged."""
-        current = self.read(name)
+        current = self.read(name, before=version)
         patch = changes.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in columns]) \
             .withColumn("__matched", F.lit(True))
         joined = current.join(patch, keys, "left")

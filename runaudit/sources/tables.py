@@ -21,10 +21,10 @@ def typed_table(spark: SparkSession, path: str, schema) -> DataFrame:
 class InputTables:
     """Lazy, typed access to the input tables in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -38,3 +38,19 @@ class InputTables:
         if name.startswith("_") or name not in INPUTS:
             raise AttributeError(name)
         return self[name]
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read one input table as a file stream (new files in the folder arrive as micro-batches)."""
+    folder = folder.rstrip("/")
+    reader = spark.readStream.schema(INPUTS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    path = f"{folder}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    # a table stored as a single file: stream the folder, keeping only that file
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
