@@ -150,18 +150,19 @@ def duration_baselines(runs: DataFrame, n: int = 20, min_history: int = 5) -> Da
     )
     joined = with_prior.join(history, (F.col("job_id") == F.col("h_job_id"))
                              & (F.col("prior_successes") == F.col("success_rank")), "left")
-    items = []
-    for dim, src in DIMENSIONS:
-        hist = F.coalesce(F.col(f"h_{dim}"), F.array().cast("array<double>"))
-        med = _sorted_median(hist)
-        devs = F.array_sort(F.transform(hist, lambda x: F.abs(x - med)))
-        enough = F.size(hist) >= min_history
-        items.append(F.struct(
-            F.lit(dim).alias("dimension"), F.col(src).cast("long").alias("value"),
-            F.size(hist).alias("history"),
-            F.when(enough, med).alias("median"),
-            F.when(enough, _sorted_median(devs)).alias("mad")))
-    return joined.select("run_id", "job_id", F.inline(F.array(*items)))
+    items = [F.struct(F.lit(dim).alias("dimension"), F.col(src).cast("long").alias("value"),
+                      F.coalesce(F.col(f"h_{dim}"), F.array().cast("array<double>")).alias("hist"))
+             for dim, src in DIMENSIONS]
+    # One row per run and dimension, then one column per step: each array is
+    # sorted once and each median computed once (higher-order functions are
+    # interpreted, so repeating them per reference is costly).
+    long = joined.select("run_id", "job_id", F.inline(F.array(*items)))
+    long = long.withColumn("history", F.size("hist")).withColumn("median", _sorted_median(F.col("hist")))
+    long = long.withColumn("devs", F.array_sort(F.transform("hist", lambda x: F.abs(x - F.col("median")))))
+    long = long.withColumn("mad", _sorted_median(F.col("devs")))
+    enough = F.col("history") >= min_history
+    return long.select("run_id", "job_id", "dimension", "value", "history",
+                       F.when(enough, F.col("median")).alias("median"), F.when(enough, F.col("mad")).alias("mad"))
 
 
 def duration_anomalies(baselines: DataFrame, z: float = 3.5) -> DataFrame:

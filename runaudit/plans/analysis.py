@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runaudit.operators import policy as pol
 from runaudit.operators import quality, reports, review, runs
+from runaudit.sources.store import write_part
 from runaudit.sources.tables import InputTables
 
 DEFAULT_NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -48,7 +49,7 @@ class Analysis:
         them (the report plan has hundreds of nodes otherwise), and the lineage
         of the report would reach back through every input scan.
         """
-        return df.checkpoint(eager=True) if self.materialize else df
+        return write_part(df, "analysis") if self.materialize else df
 
     @property
     def now_col(self) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from runaudit.operators import chat, model, policy, quality, registry, reports, review, runs, usage, watch
 from runaudit.plans.analysis import DEFAULT_NOW, Analysis, ts
 from runaudit.session import store_root
-from runaudit.sources.store import TableStore
+from runaudit.sources.store import TableStore, write_part
 from runaudit.sources.tables import InputTables
 
 CURSOR_TIME = "2026-12-01 00:00:00"
@@ -32,9 +32,9 @@ def store_for(spark: SparkSession, folder: str) -> TableStore:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute once into the checkpoint folder, so a write and the returned
-    rows do not run the plan twice and the lineage is cut."""
-    return df.checkpoint(eager=True)
+    """Compute once into the shared checkpoint folder, so a table write and
+    the returned rows do not run the plan twice and the lineage is cut."""
+    return write_part(df, "job")
 
 
 def _analysis(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> Analysis:

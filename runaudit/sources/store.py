@@ -137,3 +137,18 @@ class TableStore:
             for c in current.columns
         ])
         return self.write(name, out, version)
+
+
+def write_part(df: DataFrame, label: str = "part") -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    Later plans read the written parquet instead of re-running ``df``, and
+    their lineage stops here, so a lost executor only costs reading files
+    again. Unlike ``Dataset.checkpoint`` this runs the plan a single time.
+    """
+    from runaudit.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/runaudit-parts/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
