@@ -239,7 +239,7 @@ def evidence_samples(audited: DataFrame, ltv: DataFrame, n: int = 20) -> DataFra
             .select("source_run_id", "sample_rank", "customer_id", "ltv", "as_of_date"))
 
 
-def approx_input_customers(events: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_input_customers(events: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Approximate distinct input customers per run (HyperLogLog++), exact for small runs.
 
     Each task keeps a fixed-size sketch per run and sketches merge in the

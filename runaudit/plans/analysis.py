@@ -103,7 +103,7 @@ class Analysis:
 
     @cached_property
     def diffs(self) -> DataFrame:
-        return review.extract_diffs(self.latest)
+        return self._shared(review.extract_diffs(self.latest))
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -115,7 +115,7 @@ class Analysis:
 
     @cached_property
     def gate(self) -> DataFrame:
-        return review.semantic_gate(self.audited, self.parsed, self.snapshots)
+        return self._shared(review.semantic_gate(self.audited, self.parsed, self.snapshots))
 
     @cached_property
     def rejections(self) -> DataFrame:
