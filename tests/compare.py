@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from pathlib import Path
 
@@ -48,6 +49,8 @@ def _duck_rows(cur, columns):
                 vals.append(int(round(v.timestamp() * 1_000_000)))
             elif v is not None and t == "DATE":
                 vals.append(v.isoformat())
+            elif isinstance(v, (list, dict)):
+                vals.append(json.dumps(v, separators=(",", ":"), ensure_ascii=False, default=str))
             else:
                 vals.append(v)
         out.append(tuple(vals))
