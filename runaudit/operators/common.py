@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runaudit.sources.store import write_part
+
 
 def global_position(df: DataFrame, order: list[Column], partitions: int | None = None,
                     name: str = "position") -> DataFrame:
@@ -17,6 +19,10 @@ def global_position(df: DataFrame, order: list[Column], partitions: int | None =
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    # range ids come from the partitioning at run time; counts and numbers
+    # must see the same assignment, so it is written once
+    local = write_part(local, "positions")
+    ranged = local
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

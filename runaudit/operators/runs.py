@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runaudit.sources.store import write_part
+
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -124,32 +126,61 @@ def _sorted_median(arr: Column) -> Column:
     return F.when(n == 0, None).when(n % 2 == 1, odd).otherwise(even)
 
 
-def duration_baselines(runs: DataFrame, n: int = 20, min_history: int = 5) -> DataFrame:
+def success_positions(runs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Number each job's successful runs and count the successes before every run.
+
+    A job's runs are put in ``(end_time, run_id)`` order by range partitioning,
+    so a job with a huge history is spread over many tasks instead of one.
+    Each range counts locally; the counts of a job's earlier ranges (one small
+    row per job and range) give the offset. Adds ``success_rank`` (successes
+    only) and ``prior_successes`` (all runs).
+    """
+    n = partitions or runs.sparkSession.sparkContext.defaultParallelism
+    order = [F.col("job_id"), F.col("end_time"), F.col("run_id")]
+    ok = (F.col("result_state") == "SUCCESS").cast("long")
+    ranged = runs.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).withColumn("_ok", ok)
+    local = Window.partitionBy("_range", "job_id").orderBy("end_time", "run_id")
+    ranged = ranged.withColumn("_upto", F.sum("_ok").over(local.rowsBetween(Window.unboundedPreceding, 0)))
+    # range ids come from the partitioning at run time; both uses below must
+    # see the same assignment, so it is written once
+    ranged = write_part(ranged, "ranked-runs")
+    sizes = ranged.groupBy("job_id", "_range").agg(F.sum("_ok").alias("_n"))
+    earlier = Window.partitionBy("job_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("job_id", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    out = ranged.join(offsets, ["job_id", "_range"])
+    return (out.withColumn("success_rank", F.when(F.col("_ok") == 1, F.col("_offset") + F.col("_upto")))
+            .withColumn("prior_successes", F.col("_offset") + F.col("_upto") - F.col("_ok"))
+            .drop("_range", "_ok", "_upto", "_offset"))
+
+
+def duration_baselines(runs: DataFrame, n: int = 20, min_history: int = 5, chunk: int = 50_000) -> DataFrame:
     """Median and MAD of each run's previous ``n`` successful runs of its job.
 
     The last ``n`` successes are not a row frame over all runs, because
-    failures sit between them. So successes are numbered per job, each success
-    collects the values of itself and the ``n - 1`` successes before it, and
-    every run is equi-joined on the number of successes that precede it. The
-    window stays per job; NULL values drop out of ``collect_list``.
+    failures sit between them. Successes are numbered per job; each success
+    collects the values of itself and the ``n - 1`` successes before it; every
+    run is equi-joined on the number of successes that precede it. The
+    sliding frame runs over chunks of ``chunk`` consecutive successes of a
+    job, each chunk also holding the ``n - 1`` successes before it, so no task
+    holds more than ``chunk + n - 1`` rows of one job. NULL values drop out of
+    ``collect_list``.
     """
-    order = ["end_time", "run_id"]
-    by_job = Window.partitionBy("job_id").orderBy(*order)
-    is_success = F.col("result_state") == "SUCCESS"
-    with_prior = runs.withColumn(
-        "prior_successes",
-        F.coalesce(F.count_if(is_success).over(by_job.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    successes = runs.filter(is_success)
-    frame = Window.partitionBy("job_id").orderBy(*order).rowsBetween(-(n - 1), 0)
-    history = successes.select(
-        F.col("job_id").alias("h_job_id"),
-        F.row_number().over(Window.partitionBy("job_id").orderBy(*order)).alias("success_rank"),
+    chunk = max(chunk, n)  # a halo must fit in the chunk before it
+    positioned = success_positions(runs)
+    successes = positioned.filter(F.col("success_rank").isNotNull())
+    own_chunk = F.floor((F.col("success_rank") - 1) / chunk).cast("long")
+    in_halo = ((F.col("success_rank") - 1) % chunk) >= (chunk - (n - 1))
+    copies = F.when(in_halo, F.array(own_chunk, own_chunk + 1)).otherwise(F.array(own_chunk))
+    spread = successes.select("job_id", "success_rank", *[src for _, src in DIMENSIONS],
+                              own_chunk.alias("_home"), F.explode(copies).alias("_chunk"))
+    frame = Window.partitionBy("job_id", "_chunk").orderBy("success_rank").rowsBetween(-(n - 1), 0)
+    history = (spread.select(
+        F.col("job_id").alias("h_job_id"), F.col("success_rank").alias("h_rank"), "_home", "_chunk",
         *[F.array_sort(F.collect_list(F.col(src).cast("double")).over(frame)).alias(f"h_{dim}")
-          for dim, src in DIMENSIONS],
-    )
-    joined = with_prior.join(history, (F.col("job_id") == F.col("h_job_id"))
-                             & (F.col("prior_successes") == F.col("success_rank")), "left")
+          for dim, src in DIMENSIONS])
+        .filter(F.col("_home") == F.col("_chunk")).drop("_home", "_chunk"))
+    joined = positioned.join(history, (F.col("job_id") == F.col("h_job_id"))
+                             & (F.col("prior_successes") == F.col("h_rank")), "left")
     items = [F.struct(F.lit(dim).alias("dimension"), F.col(src).cast("long").alias("value"),
                       F.coalesce(F.col(f"h_{dim}"), F.array().cast("array<double>")).alias("hist"))
              for dim, src in DIMENSIONS]

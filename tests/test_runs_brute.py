@@ -116,3 +116,12 @@ def test_policy_versions(spark, sf001):
     assert sorted(str(r.policy_version) for r in rows.values()) == ["1.0.0", "1.1.0", "1.1.0", "None",
                                                                       "finance-3.0"]
     assert {r.semantic_rules for r in rows.values()} == {3}
+
+
+def test_duration_baselines_do_not_depend_on_chunking(spark, sf001):
+    from runaudit.operators import runs as R
+    from runaudit.sources.tables import InputTables
+    runs = R.normalize_runs(InputTables(spark, sf001).raw_runs, extended=True)
+    whole = {(r.run_id, r.dimension): tuple(r) for r in R.duration_baselines(runs).collect()}
+    chunked = {(r.run_id, r.dimension): tuple(r) for r in R.duration_baselines(runs, chunk=21).collect()}
+    assert whole == chunked
