@@ -68,7 +68,9 @@ def duration_baselines(spark, folder, n: int = 20, min_history: int = 5):
 
 
 def duration_anomalies(spark, folder, z: float = 3.5):
-    return runs.duration_anomalies(duration_baselines(spark, folder), z)
+    # written first: a filter on the z-score would otherwise be pushed below
+    # the median and MAD steps and make Catalyst recompute them inside it
+    return runs.duration_anomalies(write_part(duration_baselines(spark, folder), "baselines"), z)
 
 
 def rollup_run_timeline(spark, folder):
