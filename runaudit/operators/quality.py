@@ -54,19 +54,20 @@ def expected_keys(events: DataFrame) -> DataFrame:
 def output_profile(audited: DataFrame, ltv: DataFrame, events: DataFrame) -> DataFrame:
     """One pass over each audited run's output, left-joined from the runs.
 
-    ``audited`` has one row per run (``source_run_id``). Outputs are
-    aggregated before the join, so the join carries one row per run. A run
-    with no output still gets a row: zeros and a NULL latest date.
+    ``audited`` has one row per run (``source_run_id``). Outputs and inputs
+    are aggregated per run before any join: the partial aggregate collapses
+    a run with a huge output inside each task, and the joins then carry one
+    row per run. A run with no output still gets a row: zeros and a NULL
+    latest date.
     """
     run_ids = audited.select("source_run_id")
-    out = (ltv.join(run_ids, "source_run_id", "left_semi")
-           .groupBy("source_run_id").agg(
-               F.count("*").alias("row_count"),
-               F.count_distinct("customer_id").alias("distinct_keys"),
-               F.count_if(F.col("customer_id").isNull()).alias("null_keys"),
-               F.count_if(F.col("ltv") < 0).alias("negative_values"),
-               F.max("as_of_date").alias("latest_date")))
-    exp = expected_keys(events.join(run_ids, "source_run_id", "left_semi"))
+    out = ltv.groupBy("source_run_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("customer_id").alias("distinct_keys"),
+        F.count_if(F.col("customer_id").isNull()).alias("null_keys"),
+        F.count_if(F.col("ltv") < 0).alias("negative_values"),
+        F.max("as_of_date").alias("latest_date"))
+    exp = expected_keys(events)
     zero = F.lit(0).cast("long")
     return (run_ids.join(out, "source_run_id", "left").join(exp, "source_run_id", "left")
             .select("source_run_id",
@@ -228,14 +229,16 @@ def future_rows(events: DataFrame, runs: DataFrame) -> DataFrame:
 def evidence_samples(audited: DataFrame, ltv: DataFrame, n: int = 20) -> DataFrame:
     """Up to ``n`` reproducibly chosen output rows per run (never the whole output).
 
-    Rows are ordered by a hash of the customer id; the ``row_number() <= n``
-    filter becomes a per-group limit applied before the shuffle.
+    Rows are ordered by a hash of the customer id. The ``row_number() <= n``
+    filter becomes a per-group limit applied in each task before the shuffle,
+    so even a run with a huge output ships ``n`` rows per task; only then are
+    the samples restricted to audited runs.
     """
     key_hash = F.sha2(F.coalesce(F.col("customer_id").cast("string"), F.lit("")), 256)
     w = Window.partitionBy("source_run_id").orderBy(key_hash, "customer_id", "ltv", "as_of_date")
-    return (ltv.join(audited.select("source_run_id"), "source_run_id", "left_semi")
-            .withColumn("sample_rank", F.row_number().over(w))
+    return (ltv.withColumn("sample_rank", F.row_number().over(w))
             .filter(F.col("sample_rank") <= n)
+            .join(audited.select("source_run_id"), "source_run_id", "left_semi")
             .select("source_run_id", "sample_rank", "customer_id", "ltv", "as_of_date"))
 
 
