@@ -37,6 +37,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_part(df, "job")
 
 
+def _rows_of(written: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of a written table that belong to the given runs, in table column order."""
+    return written.join(runs.select("source_run_id"), "source_run_id", "left_semi").select(*written.columns)
+
+
 def _analysis(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> Analysis:
     return Analysis(InputTables(spark, folder), now=now)
 
@@ -94,9 +99,9 @@ def output_profile(spark, folder):
 
 def quality_metrics(spark, folder, now=DEFAULT_NOW):
     a = _analysis(spark, folder, now)
-    rows = materialize(a.quality_metrics)
-    store_for(spark, folder).replace_by_key("quality_metrics", rows, a.audited, ["source_run_id"])
-    return rows
+    written = store_for(spark, folder).replace_by_key("quality_metrics", a.quality_metrics, a.audited,
+                                                      ["source_run_id"])
+    return _rows_of(written, a.audited)
 
 
 def quality_scores(spark, folder):
@@ -140,9 +145,8 @@ def resolve_tasks(spark, folder):
 def capture_sources(spark, folder, now=DEFAULT_NOW):
     """Capture sources of every requested run, replacing each run's snapshots."""
     a = _analysis(spark, folder, now)
-    rows = materialize(a.snapshots)
-    store_for(spark, folder).replace_by_key("source_snapshots", rows, a.audited, ["source_run_id"])
-    return rows
+    store_for(spark, folder).replace_by_key("source_snapshots", a.snapshots, a.audited, ["source_run_id"])
+    return a.snapshots
 
 
 def parse_replies(spark, folder):
@@ -214,15 +218,14 @@ def run_evidence(spark, folder):
 
 def run_metrics(spark, folder, now=DEFAULT_NOW):
     a = _analysis(spark, folder, now)
-    rows = materialize(a.metrics)
-    store_for(spark, folder).replace_by_key("quality_metrics", rows, a.audited, ["source_run_id"])
-    return rows
+    written = store_for(spark, folder).replace_by_key("quality_metrics", a.metrics, a.audited, ["source_run_id"])
+    return _rows_of(written, a.audited)
 
 
 def run_reports(spark, folder, now=DEFAULT_NOW):
     """The report of every audited run, upserted into the report table."""
     a = _analysis(spark, folder, now)
-    rows = materialize(a.reports)
+    rows = materialize(a.reports)  # an upsert reads its input twice (keys and rows)
     store_for(spark, folder).upsert("run_reports", rows, ["source_run_id"])
     return rows
 
@@ -434,13 +437,13 @@ def analyze_requests(spark, folder, now=DEFAULT_NOW, endpoint: str = reports.DEF
     """
     a = Analysis(InputTables(spark, folder), now=now, endpoint=endpoint)
     store = store_for(spark, folder)
-    keys = materialize(a.audited.select("source_run_id"))
+    keys = a.audited.select("source_run_id")
     store.replace_by_key("source_snapshots", a.snapshots, keys, ["source_run_id"])
     store.replace_by_key("quality_metrics", a.metrics, keys, ["source_run_id"])
     store.insert_if_absent("llm_invocations", a.invocations, ["source_run_id", "invoked_at"])
-    written = store.upsert("run_reports", a.reports, ["source_run_id"])
+    written = store.upsert("run_reports", materialize(a.reports), ["source_run_id"])
     if not store.exists("analysis_requests"):
         store.overwrite("analysis_requests", a.t.analysis_requests)
     done = keys.select("source_run_id", F.lit("COMPLETED").alias("status"), ts(now).alias("updated_at"))
     store.update_by_key("analysis_requests", done, ["source_run_id"], ["status", "updated_at"])
-    return written.join(keys, "source_run_id", "left_semi").select(*written.columns)
+    return _rows_of(written, keys)
