@@ -88,7 +88,7 @@ class OfflineJudge:
 
     It reads the sources in the prompt and reports a violation when one of
     them aggregates absolute values, the sign-dropping pattern the policy
-    forbids. It checks the pipeline around the model, not model quality.
+    forbids. It exercises the jobs around the model, not the quality of a model.
     """
 
     def complete(self, prompt: str, max_tokens: int) -> str:

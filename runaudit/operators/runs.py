@@ -186,7 +186,7 @@ def duration_baselines(runs: DataFrame, n: int = 20, min_history: int = 5, chunk
              for dim, src in DIMENSIONS]
     # One row per run and dimension, then one column per step: each array is
     # sorted once and each median computed once (higher-order functions are
-    # interpreted, so repeating them per reference is costly).
+    # interpreted, so repeating them for every use is costly).
     long = joined.select("run_id", "job_id", F.inline(F.array(*items)))
     long = long.withColumn("history", F.size("hist")).withColumn("median", _sorted_median(F.col("hist")))
     long = long.withColumn("devs", F.array_sort(F.transform("hist", lambda x: F.abs(x - F.col("median")))))

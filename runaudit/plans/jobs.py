@@ -311,12 +311,23 @@ def reconcile_requests(spark, folder, now=DEFAULT_NOW):
     return watch.reconcile_requests(a.t.analysis_requests, a.runs, ts(now))
 
 
-def watcher_tick(spark, folder, now=DEFAULT_NOW, default_locale: str = "ko"):
-    """One watcher tick: next request table first, then the cursors."""
+def watcher_tick(spark, folder, now=DEFAULT_NOW, default_locale: str = "ko", carry_state: bool = False):
+    """One watcher tick: next request table first, then the cursors.
+
+    By default the tick starts from the input request table with no prior
+    cursors. With ``carry_state`` it continues from the request table and
+    cursors its previous tick wrote, so ticks can be repeated or resumed
+    after a stop without enqueuing a run twice.
+    """
     a = _analysis(spark, folder)
-    next_requests, next_cursors = watch.watcher_tick(a.t.analysis_requests, a.runs, a.t.watched_jobs, ts(now),
-                                                     default_locale)
     store = store_for(spark, folder)
+    requests, prior = a.t.analysis_requests, None
+    if carry_state and store.exists("analysis_requests"):
+        requests = store.read("analysis_requests")
+    if carry_state and store.exists("watcher_state"):
+        prior = store.read("watcher_state")
+    next_requests, next_cursors = watch.watcher_tick(requests, a.runs, a.t.watched_jobs, ts(now),
+                                                     default_locale, prior)
     written = store.overwrite("analysis_requests", next_requests)
     store.upsert("watcher_state", next_cursors, ["job_id"])
     return written

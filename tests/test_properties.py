@@ -72,3 +72,15 @@ def test_profile_does_not_depend_on_partitioning(spark, sf001):
     shuffled = _rows(quality.output_profile(audited.repartition(3), t.customer_ltv.repartition(7, "customer_id"),
                                             t.customer_events.repartition(5)))
     assert base == shuffled
+
+
+def test_repeated_ticks_add_nothing(spark, sf0001, tmp_path):
+    from runaudit.plans import jobs
+    spark.conf.set("runaudit.store.dir", str(tmp_path))
+    try:
+        first = _rows(jobs.watcher_tick(spark, sf0001, carry_state=True))
+        second = _rows(jobs.watcher_tick(spark, sf0001, carry_state=True))
+        assert first == second
+        assert len({r[0] for r in first}) == len(first)
+    finally:
+        spark.conf.unset("runaudit.store.dir")
