@@ -49,36 +49,48 @@ def _analysis(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> Analysis:
 # --- runs -------------------------------------------------------------------
 
 def normalize_runs(spark, folder):
+    """One typed row per run from repeated listings: UTC times, non-negative duration, result
+    (UNKNOWN when missing), scenario parameter and first listing time."""
     return runs.normalize_runs(InputTables(spark, folder).raw_runs)
 
 
 def recent_runs(spark, folder, n: int = 25):
+    """The latest ``n`` finished runs of every job, numbered newest first (a run page per job)."""
     return runs.recent_runs(_analysis(spark, folder).runs, n)
 
 
 def job_failure_trend(spark, folder):
+    """Daily runs, failures, failure rate and mean duration per job, to spot degrading jobs."""
     return runs.job_failure_trend(_analysis(spark, folder).runs)
 
 
 def listing_lag_by_job(spark, folder):
+    """How long each job's runs take to appear in the listing, and how many appear over an hour late
+    or more than once; late listings are what a cursor without lateness allowance loses."""
     return runs.listing_lag_by_job(InputTables(spark, folder).raw_runs)
 
 
 def approx_job_durations(spark, folder):
+    """Approximate 50th, 90th and 99th percentile run duration per job, to size alerts."""
     return runs.approx_job_durations(_analysis(spark, folder).runs)
 
 
 def duration_baselines(spark, folder, n: int = 20, min_history: int = 5):
+    """Median and MAD of each run's previous 20 successful runs of its job, per duration dimension
+    (setup, queue, execution, total)."""
     return runs.duration_baselines(_analysis(spark, folder).runs, n, min_history)
 
 
 def duration_anomalies(spark, folder, z: float = 3.5):
     # written first: a filter on the z-score would otherwise be pushed below
     # the median and MAD steps and make Catalyst recompute them inside it
+    """Runs abnormally slow for their job: modified z-score above ``z`` on a duration dimension."""
     return runs.duration_anomalies(write_part(duration_baselines(spark, folder), "baselines"), z)
 
 
 def rollup_run_timeline(spark, folder):
+    """One row per job and run from the listing timeline: first and last poll, poll count and the
+    state of the latest poll."""
     return runs.rollup_run_timeline(InputTables(spark, folder).raw_runs)
 
 
@@ -94,10 +106,14 @@ def build_customer_ltv(spark, folder, absolute: bool = False):
 
 
 def output_profile(spark, folder):
+    """One pass over each audited run's LTV output: rows, distinct, NULL and duplicate keys,
+    negative values, latest date, and the input's customer count."""
     return _analysis(spark, folder).profile
 
 
 def quality_metrics(spark, folder, now=DEFAULT_NOW):
+    """Five quality metrics per audited run with threshold and pass flag, replacing each run's
+    stored metric rows."""
     a = _analysis(spark, folder, now)
     written = store_for(spark, folder).replace_by_key("quality_metrics", a.quality_metrics, a.audited,
                                                       ["source_run_id"])
@@ -105,40 +121,52 @@ def quality_metrics(spark, folder, now=DEFAULT_NOW):
 
 
 def quality_scores(spark, folder):
+    """Score, severity and verdict of each audited run from execution and output quality alone,
+    before any model judgment."""
     return quality.quality_scores(_analysis(spark, folder).wide)
 
 
 def job_quality_summary(spark, folder):
+    """Per job: audited runs by verdict, failed runs, mean score, worst severity and last end time."""
     a = _analysis(spark, folder)
     return quality.job_quality_summary(quality.quality_scores(a.wide), a.runs)
 
 
 def key_count_consistency(spark, folder):
+    """Whether each LTV run's output covers exactly its input's customers, by count and by set."""
     t = InputTables(spark, folder)
     return quality.key_count_consistency(t.customer_events, t.customer_ltv)
 
 
 def reconcile_ltv(spark, folder):
+    """Customers whose written LTV differs from the net revenue of the run's input (refunds must
+    reduce it)."""
     t = InputTables(spark, folder)
     return quality.reconcile_ltv(t.customer_events, t.customer_ltv)
 
 
 def future_rows(spark, folder):
+    """Per LTV run, input rows dated after the run's analysis date, which the policy forbids using."""
     return quality.future_rows(InputTables(spark, folder).customer_events, _analysis(spark, folder).runs)
 
 
 def evidence_samples(spark, folder, n: int = 20):
+    """Up to ``n`` reproducibly chosen output rows per audited run, the only rows a model may see."""
     a = _analysis(spark, folder)
     return quality.evidence_samples(a.audited, a.t.customer_ltv, n)
 
 
 def approx_input_customers(spark, folder):
+    """Approximate distinct input customers per LTV run (the completeness denominator) for very
+    large inputs."""
     return quality.approx_input_customers(InputTables(spark, folder).customer_events)
 
 
 # --- sources and model review -----------------------------------------------
 
 def resolve_tasks(spark, folder):
+    """Notebook tasks of each requested run: its own task list, or its job's definition when it
+    lists none."""
     return _analysis(spark, folder).tasks
 
 
@@ -150,26 +178,33 @@ def capture_sources(spark, folder, now=DEFAULT_NOW):
 
 
 def parse_replies(spark, folder):
+    """Semantic verdict and finding of every stored model reply."""
     return review.parse_replies(InputTables(spark, folder).model_replies)
 
 
 def extract_diffs(spark, folder):
+    """The unified diff proposed in every reply, split into header, removed lines and context count."""
     return review.extract_diffs(InputTables(spark, folder).model_replies)
 
 
 def match_diff_sources(spark, folder):
+    """Whether each run's proposed diff names a captured file that contains every removed line."""
     return _analysis(spark, folder).matches
 
 
 def validate_diffs(spark, folder):
+    """Accept a run's diff by format and source verification; accepted diffs go into the report."""
     return _analysis(spark, folder).validated
 
 
 def diff_rejections(spark, folder):
+    """Rejection records for runs judged to break the policy whose diff was missing or unverified."""
     return _analysis(spark, folder).rejections
 
 
 def semantic_gate(spark, folder):
+    """Whether a semantic policy failure counts: the run succeeded, the model said FAIL, its call
+    worked and a source snapshot exists."""
     return _analysis(spark, folder).gate.drop("semantic_finding")
 
 
@@ -182,6 +217,8 @@ def invocation_log(spark, folder, endpoint: str = reports.DEFAULT_ENDPOINT):
 
 
 def judge_prompts(spark, folder):
+    """One structured judging prompt per audited run: language, scenario, result, policy hash and
+    rules, evidence and captured sources."""
     return _analysis(spark, folder).prompts
 
 
@@ -195,16 +232,21 @@ def judge_runs(spark, folder, client_factory=model.OfflineJudge, now=DEFAULT_NOW
 # --- policies ---------------------------------------------------------------
 
 def policy_versions(spark, folder, active_version: str = policy.ACTIVE_VERSION):
+    """Version, text-mode snapshot, SHA-256 and rule count of every policy document, marking the
+    active one."""
     return policy.policy_versions(InputTables(spark, folder).policy_files, active_version).select(
         "policy_path", "policy_version", "policy_hash", "policy_snapshot", "semantic_rules", "active", "created_at")
 
 
 def route_policies(spark, folder):
+    """The policy each watched job runs under, falling back to the active policy for an unknown
+    version."""
     t = InputTables(spark, folder)
     return policy.route_policies(t.watched_jobs, policy.policy_versions(t.policy_files))
 
 
 def policy_drift(spark, folder):
+    """Where the policy a report used differs from the policy now routed to its job, line by line."""
     a = _analysis(spark, folder)
     routes = policy.route_policies(a.t.watched_jobs, a.versions)
     return policy.policy_drift(a.reports, routes, a.versions)
@@ -213,10 +255,14 @@ def policy_drift(spark, folder):
 # --- reports ----------------------------------------------------------------
 
 def run_evidence(spark, folder):
+    """The ordered evidence of each audited run: result, duration, five metrics, a model error, a
+    semantic finding."""
     return _analysis(spark, folder).evidence
 
 
 def run_metrics(spark, folder, now=DEFAULT_NOW):
+    """Stored metric rows of each audited run: five quality metrics plus a semantic violation row,
+    replacing the run's rows."""
     a = _analysis(spark, folder, now)
     written = store_for(spark, folder).replace_by_key("quality_metrics", a.metrics, a.audited, ["source_run_id"])
     return _rows_of(written, a.audited)
@@ -231,57 +277,73 @@ def run_reports(spark, folder, now=DEFAULT_NOW):
 
 
 def localize_reports(spark, folder):
+    """Summary language and message of each report, chosen by scenario and locale with a fallback
+    message."""
     return reports.localize_reports(_analysis(spark, folder).audited)
 
 
 def latest_reports(spark, folder, limit: int = 50):
+    """The report list page: newest reports without evidence, diff or policy text."""
     return reports.latest_reports(_analysis(spark, folder).reports, limit)
 
 
 def filter_reports(spark, folder, verdicts=("FAIL",), scenarios=None, severities=None, limit: int = 50):
+    """The report list filtered by verdict, scenario and severity, newest first."""
     return reports.filter_reports(_analysis(spark, folder).reports, verdicts, scenarios, severities, limit)
 
 
 def report_kpis(spark, folder, limit: int = 50):
+    """Headline figures over the latest reports: totals by verdict and newest policy version."""
     return reports.report_kpis(_analysis(spark, folder).reports, limit)
 
 
 def report_detail(spark, folder, run_ids: list[int] | None = None):
+    """Each report with its metrics sorted by key and the evidence users may see."""
     a = _analysis(spark, folder)
     ids = None if run_ids is None else spark.createDataFrame([(int(i),) for i in run_ids], "source_run_id long")
     return reports.report_detail(a.reports, a.metrics, a.evidence, ids)
 
 
 def visible_evidence(spark, folder):
+    """Evidence items shown to users, one row each; model error items are hidden."""
     return reports.visible_evidence(_analysis(spark, folder).evidence)
 
 
 def scenario_outcomes(spark, folder):
+    """Report counts per requested scenario label and score, by verdict."""
     return reports.scenario_outcomes(_analysis(spark, folder).reports)
 
 
 def weighted_score(spark, folder):
+    """Opt-in policy-weighted score of each audited run from execution, data quality and semantic
+    results."""
     return reports.weighted_score(_analysis(spark, folder).facts)
 
 
 # --- model usage ------------------------------------------------------------
 
 def model_usage(spark, folder):
+    """Daily model calls, failures, empty replies and latency figures."""
     return usage.model_usage(InputTables(spark, folder).model_replies)
 
 
 def approx_latency_quantiles(spark, folder):
+    """Approximate daily median, 95th and 99th percentile model latency."""
     return usage.approx_latency_quantiles(InputTables(spark, folder).model_replies)
 
 
 # --- watcher ----------------------------------------------------------------
 
 def new_runs(spark, folder, cursor_time: str = CURSOR_TIME):
+    """Finished runs of active watched jobs that a tick must analyse: first listed since the cursor
+    time and above their job's cursor."""
     a = _analysis(spark, folder)
     return watch.new_runs(a.runs, a.t.watched_jobs, ts(cursor_time))
 
 
 def late_runs(spark, folder, cursor_time: str = CURSOR_TIME):
+    """Runs that arrived at or below their job's cursor with no request, so they can be reviewed or
+    backfilled instead of lost."""
     a = _analysis(spark, folder)
     return watch.late_runs(a.runs, a.t.watched_jobs, a.t.analysis_requests, ts(cursor_time))
 
@@ -307,6 +369,7 @@ def advance_cursors(spark, folder, now=DEFAULT_NOW):
 
 
 def reconcile_requests(spark, folder, now=DEFAULT_NOW):
+    """RUNNING requests whose analyzer run ended without success become FAILED with its message."""
     a = _analysis(spark, folder)
     return watch.reconcile_requests(a.t.analysis_requests, a.runs, ts(now))
 
@@ -334,12 +397,16 @@ def watcher_tick(spark, folder, now=DEFAULT_NOW, default_locale: str = "ko", car
 
 
 def watcher_catch_up(spark, folder):
+    """A watcher restart after downtime: daily ticks replayed in order, which runs each enqueues and
+    which it skips."""
     a = _analysis(spark, folder)
     return watch.watcher_catch_up(a.runs, a.t.watched_jobs)
 
 
 def eligible_runs(spark, folder, reserved=tuple(RESERVED_JOBS), backfill_hours: float = 0,
                   extra_run_ids: list[int] | None = None):
+    """Runs the auditor may analyse: active watched jobs, never its own jobs, from activation on,
+    plus a backfill window and named runs."""
     a = _analysis(spark, folder)
     named = None
     if extra_run_ids:
@@ -348,6 +415,8 @@ def eligible_runs(spark, folder, reserved=tuple(RESERVED_JOBS), backfill_hours:
 
 
 def queue_backlog(spark, folder):
+    """The analysis queue per status: oldest request, requests without an analyzer, analyzers not
+    listed, requests that would fail."""
     a = _analysis(spark, folder)
     return watch.queue_backlog(a.t.analysis_requests, a.runs)
 
@@ -359,6 +428,8 @@ def _decisions(t: InputTables) -> DataFrame:
 
 
 def validate_registry_commands(spark, folder):
+    """Each console command checked in order against the registry left by earlier accepted ones:
+    accepted or the first rejection reason."""
     return registry.validate_registry_commands(_decisions(InputTables(spark, folder)))
 
 
@@ -385,22 +456,27 @@ def apply_registry_commands(spark, folder):
 
 
 def search_jobs(spark, folder, term: str = "ltv", limit: int = 40):
+    """Visible jobs whose name or id contains the term, marking those already watched."""
     t = InputTables(spark, folder)
     return registry.search_jobs(t.jobs, t.watched_jobs, term, limit)
 
 
 def registry_status(spark, folder, now=DEFAULT_NOW):
+    """The registry page: each watched job with its cursor, access readiness and refreshed name, in
+    display order."""
     a = _analysis(spark, folder)
     cursors = watch.advance_cursors(a.runs, a.t.watched_jobs, ts(now))
     return registry.registry_status(a.t.watched_jobs, a.t.jobs, cursors)
 
 
 def registry_kpis(spark, folder):
+    """Registry headline counts: watched, active, paused and inaccessible jobs."""
     t = InputTables(spark, folder)
     return registry.registry_kpis(t.watched_jobs, t.jobs)
 
 
 def latest_audit(spark, folder, limit: int = 30):
+    """The newest registry audit events with parsed details."""
     t = InputTables(spark, folder)
     events = registry.registry_audit_events(registry.applied_commands(_decisions(t), t.watched_jobs))
     return registry.latest_audit(events.withColumn("details_json", F.to_json("details")), limit)
@@ -417,11 +493,15 @@ def _chat_parts(spark, folder):
 
 
 def chat_history(spark, folder):
+    """The prior turns sent with each open chat question: the last six, then only user and assistant
+    turns."""
     _, _, history = _chat_parts(spark, folder)
     return history
 
 
 def chat_prompts(spark, folder):
+    """Each open chat question validated, with its answer language, history size and the run's
+    report verdict and score."""
     a, questions, history = _chat_parts(spark, folder)
     return chat.chat_prompts(questions, history, a.reports)
 
