@@ -33,14 +33,21 @@ def _version_name(version: int | None) -> str:
 
 
 class TableStore:
-    """Versioned parquet tables under one root folder."""
+    """Versioned parquet tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict | None = None):
+    Tables named in ``append_only`` are logs: each version holds only the rows
+    added by that write and a read unions every committed version, so adding
+    rows never rewrites the log.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict | None = None,
+                 append_only: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(STORED)
         if schemas:
             self.schemas.update(schemas)
+        self.append_only = set(append_only)
 
     # --- file system helpers -------------------------------------------------
     def _fs(self, path: str):
@@ -78,6 +85,8 @@ class TableStore:
         schema = self.schemas[name]
         if not versions:
             return self.spark.createDataFrame([], schema)
+        if name in self.append_only:
+            return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/{v}" for v in versions])
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{versions[-1]}")
 
     # --- writes -----------------------------------------------------------
@@ -95,16 +104,26 @@ class TableStore:
     def append(self, name: str, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows to a log table."""
         current = self.read(name, before=version)
+        if name in self.append_only:
+            self.write(name, rows.select(*current.columns), version)
+            return self.read(name)
         return self.write(name, current.unionByName(rows.select(*current.columns)), version)
 
     def insert_if_absent(self, name: str, rows: DataFrame, keys: list[str],
                          version: int | None = None) -> DataFrame:
         """Add rows whose key is not in the table yet; existing rows stay as they are.
 
-        The incoming rows must have one row per key.
+        The incoming rows must have one row per key. Existing keys are first
+        narrowed to the incoming ones with a semi join, so a large table is
+        scanned against the (small) incoming keys instead of being shuffled.
         """
         current = self.read(name, before=version)
-        fresh = rows.select(*current.columns).join(current.select(*keys), keys, "left_anti")
+        incoming = rows.select(*current.columns)
+        present = current.select(*keys).join(incoming.select(*keys), keys, "left_semi")
+        fresh = incoming.join(present, keys, "left_anti")
+        if name in self.append_only:
+            self.write(name, fresh, version)
+            return self.read(name)
         return self.write(name, current.unionByName(fresh), version)
 
     def upsert(self, name: str, rows: DataFrame, keys: list[str], version: int | None = None) -> DataFrame:
