@@ -19,9 +19,16 @@ def typed_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 class InputTables:
-    """Lazy, typed access to the input tables in one folder."""
+    """Lazy, typed access to the input tables in one folder.
+
+    Times in the tables are UTC instants and the audit's days (analysis date,
+    daily ticks, usage per day) are UTC days, so the session time zone is set
+    to UTC.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
+        if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._cache: dict[str, DataFrame] = dict(overrides or {})
