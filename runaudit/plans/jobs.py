@@ -361,10 +361,16 @@ def enqueue_requests(spark, folder, cursor_time: str = CURSOR_TIME, now=DEFAULT_
 
 
 def advance_cursors(spark, folder, now=DEFAULT_NOW):
-    """Move every active job's cursor and upsert it into the watcher state."""
+    """Move every active job's cursor and upsert it into the watcher state.
+
+    A stored cursor is never moved back: the new cursor is the greater of the
+    stored one and the greatest run seen by ``now``.
+    """
     a = _analysis(spark, folder)
-    rows = materialize(watch.advance_cursors(a.runs, a.t.watched_jobs, ts(now)))
-    store_for(spark, folder).upsert("watcher_state", rows, ["job_id"])
+    store = store_for(spark, folder)
+    prior = store.read("watcher_state") if store.exists("watcher_state") else None
+    rows = materialize(watch.advance_cursors(a.runs, a.t.watched_jobs, ts(now), prior))
+    store.upsert("watcher_state", rows, ["job_id"])
     return rows
 
 
