@@ -57,6 +57,22 @@ def _duck_rows(cur, columns):
     return out, names
 
 
+def _drop_nulls(value):
+    if isinstance(value, dict):
+        return {k: _drop_nulls(v) for k, v in value.items() if v is not None}
+    if isinstance(value, list):
+        return [_drop_nulls(v) for v in value]
+    return value
+
+
+def _canonical_json(text):
+    """Nested values compare as JSON with NULL fields dropped (Spark's to_json omits them)."""
+    try:
+        return json.dumps(_drop_nulls(json.loads(text)), sort_keys=True, ensure_ascii=False)
+    except (TypeError, ValueError):
+        return text
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -76,6 +92,12 @@ def assert_same(df: DataFrame, sql: str, folder: str, ignore: tuple[str, ...] =
     drows, dcols = _duck_rows(duck(sql, folder), scols)
     assert [c.lower() for c in scols] == [c.lower() for c in dcols], (scols, dcols)
     keep = [i for i, c in enumerate(scols) if c not in ignore]
+    nested = {i for i, f in enumerate(df.schema.fields)
+              if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))}
+    srows = [tuple(_canonical_json(v) if i in nested and v is not None else v for i, v in enumerate(r))
+             for r in srows]
+    drows = [tuple(_canonical_json(v) if i in nested and isinstance(v, str) else v for i, v in enumerate(r))
+             for r in drows]
     json_idx = {i for i, c in enumerate(scols) if c in json_cols}
 
     def key(row):
