@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 
 from runaudit.plans import jobs
+from runaudit.streaming import jobs as streams
 from tests.compare import assert_same
 
-SQL_DIR = Path(jobs.__file__).parent / "sql"
-CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+SQL_FILES = {p.stem: (p, jobs) for p in (Path(jobs.__file__).parent / "sql").glob("*.sql")}
+SQL_FILES.update({p.stem: (p, streams) for p in (Path(streams.__file__).parent / "sql").glob("*.sql")})
+CASES = sorted(SQL_FILES)
 
 
 @pytest.fixture(scope="module")
@@ -20,5 +22,6 @@ def isolated_store(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_reference_sql(spark, sf001, isolated_store, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same(df, (SQL_DIR / f"{name}.sql").read_text(), sf001)
+    path, module = SQL_FILES[name]
+    df = getattr(module, name)(spark, sf001)
+    assert_same(df, path.read_text(), sf001)
