@@ -8,7 +8,6 @@ wrote. Parameters have the defaults the jobs run with in production.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
