@@ -25,38 +25,34 @@ def end_time_of(end_ms: Column) -> Column:
     return F.timestamp_millis(F.coalesce(end_ms, F.lit(0)))
 
 
+def latest_known(col: str, order: str = "listed_at") -> Column:
+    """The value of ``col`` in the latest listing where it is not NULL."""
+    return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order)))
+
+
 def normalize_runs(raw_runs: DataFrame, extended: bool = False) -> DataFrame:
     """One typed row per run from repeated listings.
 
-    Listings of a run agree except for ``listed_at``; the earliest listing is
-    kept as ``first_listed_at``. Per-listing expressions are computed before
-    the aggregation so the grouping carries only scalar columns and stays a
-    hash aggregate with a map-side partial step.
+    Each field takes its value from the latest listing in which it is known
+    (listings of a run normally agree; when a poll missed a field, a later
+    or earlier poll fills it). Times, duration, result and scenario are
+    derived after that choice; ``first_listed_at`` is the earliest listing.
     """
-    listed = raw_runs.select(
-        "run_id", "job_id", "listed_at", "life_cycle_state", "state_message",
-        "setup_ms", "queue_ms", "execution_ms",
+    fields = ["job_id", "start_ms", "end_ms", "life_cycle_state", "result_state", "parameters"]
+    extra = ["setup_ms", "queue_ms", "execution_ms", "state_message"] if extended else []
+    per_run = raw_runs.groupBy("run_id").agg(
+        *[latest_known(c).alias(c) for c in fields + extra],
+        F.min("listed_at").alias("first_listed_at"))
+    return per_run.select(
+        "run_id", "job_id",
         F.when(F.col("start_ms").isNotNull(), F.timestamp_millis("start_ms")).alias("start_time"),
         end_time_of(F.col("end_ms")).alias("end_time"),
         F.greatest(F.lit(0).cast("long"),
                    F.coalesce("end_ms", F.lit(0)) - F.coalesce("start_ms", F.lit(0))).alias("duration_ms"),
+        "life_cycle_state",
         F.coalesce("result_state", F.lit("UNKNOWN")).alias("result_state"),
         scenario_parameter(F.col("parameters")).alias("scenario"),
-    )
-    extra = ["setup_ms", "queue_ms", "execution_ms", "state_message"] if extended else []
-    runs = listed.groupBy("run_id").agg(
-        F.any_value("job_id").alias("job_id"),
-        F.any_value("start_time").alias("start_time"),
-        F.any_value("end_time").alias("end_time"),
-        F.any_value("duration_ms").alias("duration_ms"),
-        F.any_value("life_cycle_state").alias("life_cycle_state"),
-        F.any_value("result_state").alias("result_state"),
-        F.any_value("scenario").alias("scenario"),
-        F.min("listed_at").alias("first_listed_at"),
-        *[F.any_value(c).alias(c) for c in extra],
-    )
-    return runs.select("run_id", "job_id", "start_time", "end_time", "duration_ms", "life_cycle_state",
-                       "result_state", "scenario", "first_listed_at", *extra)
+        "first_listed_at", *extra)
 
 
 def recent_runs(runs: DataFrame, n: int = 25) -> DataFrame:
@@ -83,12 +79,11 @@ def job_failure_trend(runs: DataFrame) -> DataFrame:
 
 def listing_lag_by_job(raw_runs: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """How long runs take to appear in the listing, per job."""
-    per_run = (raw_runs.filter(F.col("end_ms").isNotNull())
-               .groupBy("run_id")
-               .agg(F.any_value("job_id").alias("job_id"),
-                    F.any_value("end_ms").alias("end_ms"),
+    per_run = (raw_runs.groupBy("run_id")
+               .agg(latest_known("job_id").alias("job_id"), latest_known("end_ms").alias("end_ms"),
                     F.min("listed_at").alias("first_listed_at"),
-                    F.count_distinct("listed_at").alias("listings")))
+                    F.count_distinct("listed_at").alias("listings"))
+               .filter(F.col("end_ms").isNotNull()))
     lag_us = F.unix_micros("first_listed_at") - F.col("end_ms") * 1000
     per_run = per_run.withColumn("lag_s", F.floor(lag_us / F.lit(1_000_000)).cast("long"))
     return (per_run.groupBy("job_id")

@@ -19,9 +19,14 @@ def test_duration_baselines(spark, name):
     from tests.conftest import data_dir
     folder = str(data_dir() / name)
     runs = normalized_runs(folder)
-    extra = {}
-    for r in load(folder, "raw_runs"):
-        extra.setdefault(r["run_id"], (r["setup_ms"], r["queue_ms"], r["execution_ms"]))
+    listings = {}
+    for r in sorted(load(folder, "raw_runs"), key=lambda r: r["listed_at"]):
+        listings.setdefault(r["run_id"], []).append(r)
+
+    def known(rows, field):
+        values = [r[field] for r in rows if r[field] is not None]
+        return values[-1] if values else None
+    extra = {k: (known(v, "setup_ms"), known(v, "queue_ms"), known(v, "execution_ms")) for k, v in listings.items()}
     by_job = {}
     for r in runs.values():
         by_job.setdefault(r["job_id"], []).append(r)
