@@ -25,3 +25,10 @@ def test_query_matches_reference_sql(spark, sf001, isolated_store, name):
     path, module = SQL_FILES[name]
     df = getattr(module, name)(spark, sf001)
     assert_same(df, path.read_text(), sf001)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_reference_sql_on_odd_rows(spark, odd, isolated_store, name):
+    """The same on the small tables with NULLs, repeated rows and repeated keys."""
+    path, module = SQL_FILES[name]
+    assert_same(getattr(module, name)(spark, odd), path.read_text(), odd)
