@@ -29,3 +29,16 @@ def global_position(df: DataFrame, order: list[Column], partitions: int | None =
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_range", "_local", "_offset"))
+
+
+def key_ranges(df: DataFrame, key: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Spread each key's rows over ranges of ``(key, order)`` and tag each row
+    with its range as ``_range``.
+
+    A key holding a large share of all rows then fills many tasks instead of
+    one. Running aggregates are computed per ``(_range, key)``, and the ranges
+    before it (one small row per key and range) carry in the rest. Write the
+    result once (``write_part``) before using ``_range`` twice.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartitionByRange(n, F.col(key), *order).withColumn("_range", F.spark_partition_id())

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runaudit.functions.text import actor, display_job_name, strip_ws, valid_version
-from runaudit.operators.common import global_position
+from runaudit.operators.common import global_position, key_ranges
+from runaudit.sources.store import write_part
 from runaudit.schemas import AUDIT_DETAILS
 
 DEFAULT_VERSION = "1.1.0"
@@ -29,6 +30,44 @@ REGISTRY_COLUMNS = ["job_id", "job_name", "enabled", "status", "policy_version",
                     "added_by", "added_at", "updated_at"]
 
 
+_ALL_EARLIER = (Window.unboundedPreceding, -1)
+
+
+def _range_offsets(ranged: DataFrame, *aggs: Column) -> DataFrame:
+    """``aggs`` per job and range, and the window over a job's earlier ranges."""
+    per_range = ranged.groupBy("job_id", "_range").agg(*aggs)
+    earlier = Window.partitionBy("job_id").orderBy("_range").rowsBetween(*_ALL_EARLIER)
+    return per_range, earlier
+
+
+def _join_ranges(ranged: DataFrame, offsets: DataFrame) -> DataFrame:
+    # a NULL job id is a group of its own, as in a window
+    cond = [ranged["job_id"].eqNullSafe(offsets["_o_job"]), ranged["_range"] == offsets["_o_range"]]
+    return ranged.join(offsets, cond, "left").drop("_o_job", "_o_range")
+
+
+def _with_earlier_any(commands: DataFrame, flags: list[str]) -> DataFrame:
+    """Add ``<flag>_before``: whether any earlier command of the job set the flag.
+
+    Commands are range-partitioned on ``(job_id, seq)``, so a job with a huge
+    share of all commands spreads over many tasks; each range answers for its
+    own rows and the job's earlier ranges fill in the rest.
+    """
+    ranged = key_ranges(commands, "job_id", [F.col("seq")])
+    local = Window.partitionBy("_range", "job_id").orderBy("seq").rowsBetween(*_ALL_EARLIER)
+    for f in flags:
+        ranged = ranged.withColumn(f"_l{f}", F.max(f).over(local))
+    ranged = write_part(ranged, "registry-commands")
+    per_range, earlier = _range_offsets(ranged, *[F.max(f).alias(f"_r{f}") for f in flags])
+    offsets = per_range.select(F.col("job_id").alias("_o_job"), F.col("_range").alias("_o_range"),
+                               *[F.max(f"_r{f}").over(earlier).alias(f"_p{f}") for f in flags])
+    out = _join_ranges(ranged, offsets)
+    for f in flags:
+        out = out.withColumn(f"{f}_before", F.coalesce(F.col(f"_l{f}"), F.lit(False))
+                             | F.coalesce(F.col(f"_p{f}"), F.lit(False)))
+    return out.drop("_range", *[f"_l{f}" for f in flags], *[f"_p{f}" for f in flags])
+
+
 def command_decisions(commands: DataFrame, watched: DataFrame, jobs: DataFrame,
                       default_version: str = DEFAULT_VERSION) -> DataFrame:
     """Every command with ``reject_reason`` (NULL when accepted) and its inputs."""
@@ -45,14 +84,14 @@ def command_decisions(commands: DataFrame, watched: DataFrame, jobs: DataFrame,
     reg_reason = (F.when(F.col("job_id") <= 0, "invalid_job_id")
                   .when(~valid_version(reg_version), "invalid_policy_version")
                   .when(~is_visible, "job_not_visible"))
-    earlier = Window.partitionBy("job_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     empty = F.col("enabled").isNull() & F.col("policy_version").isNull()
     bad_version = F.col("policy_version").isNotNull() & ~valid_version(given)
     c = c.withColumn("_reg_ok", is_reg & reg_reason.isNull())
     c = c.withColumn("_disables", is_patch & ~empty & ~bad_version & in_registry
                      & F.coalesce(F.col("enabled") == F.lit(False), F.lit(False)))
-    registered_before = in_registry | F.coalesce(F.max("_reg_ok").over(earlier), F.lit(False))
-    disabled_before = F.coalesce(F.max("_disables").over(earlier), F.lit(False))
+    c = _with_earlier_any(c, ["_reg_ok", "_disables"])
+    registered_before = in_registry | F.col("_reg_ok_before")
+    disabled_before = F.col("_disables_before")
     current_if_hidden = F.coalesce("_init_enabled", F.lit(False)) & ~disabled_before
     resulting = F.coalesce(F.col("enabled"), current_if_hidden)
     patch_reason = (F.when(empty, "empty_patch").when(~registered_before, "not_registered")
@@ -78,20 +117,52 @@ def applied_commands(decisions: DataFrame, watched: DataFrame) -> DataFrame:
            .withColumn("_set_enabled", F.when(is_reg, F.lit(True)).otherwise(F.col("enabled")))
            .withColumn("_set_version", F.when(is_reg, F.col("register_version")).otherwise(F.col("patch_version")))
            .withColumn("_set_name", F.when(is_reg, F.col("visible_name"))))
-    upto = Window.partitionBy("job_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    ordered = Window.partitionBy("job_id").orderBy("seq")
+    # a job's commands are spread over ranges of (job_id, seq); each range
+    # folds its own rows, the job's earlier ranges supply the state before it
+    ranged = key_ranges(acc, "job_id", [F.col("seq")])
+    upto = Window.partitionBy("_range", "job_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy("_range", "job_id").orderBy("seq")
+    reg = F.when(is_reg, F.struct(F.col("actor").alias("by"), F.col("event_time").alias("at")))
+    ranged = ranged.select(
+        "*",
+        F.last("_set_enabled", ignorenulls=True).over(upto).alias("_le"),
+        F.last("_set_version", ignorenulls=True).over(upto).alias("_lv"),
+        F.last("_set_name", ignorenulls=True).over(upto).alias("_ln"),
+        F.first(reg, ignorenulls=True).over(upto).alias("_lf"),
+        F.row_number().over(ordered).alias("_lrn"))
+    ranged = ranged.withColumn("_lprev", F.lag("_le").over(ordered))
+    ranged = write_part(ranged, "registry-applied")
+
+    def last_set(c: str) -> Column:
+        return F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq")))
+
+    per_range, earlier = _range_offsets(
+        ranged, last_set("_set_enabled").alias("_re"), last_set("_set_version").alias("_rv"),
+        last_set("_set_name").alias("_rn"), F.min_by(reg, F.when(is_reg, F.col("seq"))).alias("_rf"),
+        F.count("*").alias("_rc"))
+    whole = Window.partitionBy("job_id")
+    offsets = per_range.select(
+        F.col("job_id").alias("_o_job"), F.col("_range").alias("_o_range"),
+        F.last("_re", ignorenulls=True).over(earlier).alias("_pe"),
+        F.last("_rv", ignorenulls=True).over(earlier).alias("_pv"),
+        F.last("_rn", ignorenulls=True).over(earlier).alias("_pn"),
+        F.first("_rf", ignorenulls=True).over(earlier).alias("_pf"),
+        F.coalesce(F.sum("_rc").over(earlier), F.lit(0)).alias("_pc"),
+        F.sum("_rc").over(whole).alias("_tc"))
+    acc = _join_ranges(ranged, offsets)
+    position = F.col("_pc") + F.col("_lrn")
+    prev_set = F.when(F.col("_lrn") > 1, F.coalesce("_lprev", "_pe")).otherwise(F.col("_pe"))
     acc = acc.select(
         "*",
-        F.coalesce(F.last("_set_enabled", ignorenulls=True).over(upto), F.col("_i_enabled"), F.lit(False))
-        .alias("enabled_after"),
-        F.coalesce(F.last("_set_version", ignorenulls=True).over(upto), F.col("_i_version")).alias("version_after"),
-        F.coalesce(F.last("_set_name", ignorenulls=True).over(upto), F.col("_i_name")).alias("name_after"),
-        F.first(F.when(is_reg, F.struct(F.col("actor").alias("by"), F.col("event_time").alias("at"))),
-                ignorenulls=True).over(upto).alias("first_register"),
-        F.row_number().over(Window.partitionBy("job_id").orderBy(F.desc("seq"))).alias("_from_last"),
-    )
-    return acc.withColumn("enabled_before", F.lag("enabled_after").over(ordered)) \
-        .withColumn("enabled_before", F.coalesce("enabled_before", F.col("_i_enabled")))
+        F.coalesce("_le", "_pe", "_i_enabled", F.lit(False)).alias("enabled_after"),
+        F.coalesce("_lv", "_pv", "_i_version").alias("version_after"),
+        F.coalesce("_ln", "_pn", "_i_name").alias("name_after"),
+        F.coalesce("_pf", "_lf").alias("first_register"),
+        (F.col("_tc") - position + 1).cast("int").alias("_from_last"),
+        F.when(position > 1, F.coalesce(prev_set, "_i_enabled", F.lit(False)))
+        .otherwise(F.col("_i_enabled")).alias("enabled_before"))
+    return acc.drop("_range", "_le", "_lv", "_ln", "_lf", "_lrn", "_lprev",
+                    "_pe", "_pv", "_pn", "_pf", "_pc", "_tc")
 
 
 def apply_registry_commands(watched: DataFrame, applied: DataFrame) -> DataFrame:
