@@ -57,7 +57,7 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def most_frequent(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """The ``size`` most frequent n-grams, most frequent first, ties in code order."""
-    if len(grams) > size:
+    if 0 < size < len(grams):
         least = np.partition(counts, len(counts) - size)[len(counts) - size]
         grams, counts = grams[counts >= least], counts[counts >= least]
     return grams[np.argsort(-counts, kind="stable")[:size]]

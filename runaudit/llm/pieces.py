@@ -133,7 +133,7 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str = "text", ids: st
     schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType(), False)),
                            T.StructField(decoded, T.StringType())])
     names, added = [f.name for f in kept], [ids, decoded]
-    source = docs.select(*[docs[n] for n in names], docs[text].alias("_text"))
+    source = docs.select(*names, text).toDF(*map(str, range(len(names) + 1)))  # any names may clash with a helper's
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():

@@ -68,6 +68,16 @@ class Network:
         return np.where(x[:, -1] == 1, 0, 1 / (1 + np.exp(-np.clip(self.raw(x), -40, 40))))
 
 
+@dataclass
+class Committee:
+    """Several networks fitted from different starts; their mean score varies less than one network's."""
+
+    members: list[Network]
+
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        return np.mean([net.scores(x) for net in self.members], 0)
+
+
 def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """Share of good texts among the unlabelled, from scores of held-back rows of both.
 
@@ -85,19 +95,27 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(u[best] / p[best], 0.05, 0.98))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, hidden: int = 12,
-        steps: int = 1500, batch: int = 512, seed: int = 7) -> Network:
-    """Minimise the non-negative risk with Adam; ``prior`` is estimated when not given."""
+def fit(positive: np.ndarray, unlabelled: np.ndarray, members: int = 5) -> Committee:
+    """Estimate the class prior, the median over several splits of the rows, then fit a committee to it."""
+    priors = []
+    for seed in range(members if len(positive) > 1 and len(unlabelled) > 1 else 0):
+        rng = np.random.default_rng(seed)
+        p, u = rng.permutation(positive), rng.permutation(unlabelled)
+        first = fit_network(p[::2], u[::2], prior=0.5, steps=500, seed=seed)
+        priors.append(class_prior(first.raw(p[1::2]), first.raw(u[1::2])))
+    prior = float(np.median(priors)) if priors else 0.5
+    return Committee([fit_network(positive, unlabelled, prior, seed=seed) for seed in range(members)])
+
+
+def fit_network(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 12,
+                steps: int = 1000, batch: int = 512, seed: int = 7) -> Network:
+    """Minimise the non-negative risk with Adam."""
     rng = np.random.default_rng(seed)
     if not len(positive):  # nothing is known to be good: every text is undecided
         return Network(np.zeros(N_FEATURES), np.ones(N_FEATURES),
                        [np.zeros((N_FEATURES, 1)), np.zeros(1), np.zeros(1), np.zeros(1)])
     if not len(unlabelled):
         unlabelled = positive
-    if prior is None:
-        p, u = rng.permutation(positive), rng.permutation(unlabelled)
-        first = fit(p[::2], u[::2], prior=0.5, hidden=hidden, steps=steps // 3, batch=batch, seed=seed)
-        prior = class_prior(first.raw(p[1::2]), first.raw(u[1::2]))
     everything = np.concatenate((positive, unlabelled)).astype(np.float64)
     net = Network(everything.mean(0), everything.std(0) + 1e-3, [
         rng.normal(0, N_FEATURES ** -0.5, (N_FEATURES, hidden)), np.zeros(hidden),
@@ -135,7 +153,7 @@ def _features_of(docs: DataFrame, text: str):
 
 
 def learn(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
-          fit_rows: int = FIT_ROWS) -> Network:
+          fit_rows: int = FIT_ROWS) -> Committee:
     """Fit on at most ``fit_rows`` trusted good documents and as many others of ``docs``.
 
     ``trusted`` holds the ids of documents known to be good. Rows are picked by
@@ -154,7 +172,7 @@ def learn(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
     return fit(x[is_good], x[~is_good])
 
 
-def score(docs: DataFrame, net: Network, text: str = "text", out: str = "quality_score") -> DataFrame:
+def score(docs: DataFrame, net: Network | Committee, text: str = "text", out: str = "quality_score") -> DataFrame:
     """Add each whole text's probability of being good; a column named ``out`` is replaced."""
     @F.pandas_udf("double")
     def judge(texts: pd.Series) -> pd.Series:

@@ -21,7 +21,7 @@ def _held_out(modulus: int, value: int):
     return F.coalesce(remainder("doc_id", modulus) == value, F.lit(True))
 
 
-def learn_quality(spark: SparkSession, folder: str, docs: DataFrame) -> quality.Network:
+def learn_quality(spark: SparkSession, folder: str, docs: DataFrame) -> quality.Committee:
     """A quality classifier from the good documents that ``labels`` names, without the held-out quarter."""
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
     return quality.learn(docs.where(~_held_out(4, 2)), good)
