@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 
 CALL_SCHEMA = "key long, prompt_hash string, reply string, latency_ms long, error string"
-MAX_CALL_ERROR_CHARS = 2_000
 
 
-def _call_partition(client_factory: Callable, max_tokens: int, empty_is_error: bool, error_chars: int):
+def _call_partition(client_factory: Callable, max_tokens: int, empty_is_error: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for batch in batches:
@@ -39,7 +38,7 @@ def _call_partition(client_factory: Callable, max_tokens: int, empty_is_error: b
                     if empty_is_error and not text:
                         error, text = "empty answer", None
                 except Exception as exc:  # a failed call is data, not a job failure
-                    text, error = None, str(exc)[:error_chars]
+                    text, error = None, str(exc)
                 latencies.append(int((time.monotonic() - start) * 1000))
                 replies.append(text)
                 errors.append(error)
@@ -49,11 +48,11 @@ def _call_partition(client_factory: Callable, max_tokens: int, empty_is_error: b
 
 
 def call_model(prompts: DataFrame, client_factory: Callable, max_tokens: int, partitions: int = 4,
-               empty_is_error: bool = False, error_chars: int = MAX_CALL_ERROR_CHARS) -> DataFrame:
+               empty_is_error: bool = False) -> DataFrame:
     """One call per row of ``prompts`` (columns ``key`` and ``prompt``)."""
     hashed = prompts.select("key", "prompt", F.sha2("prompt", 256).alias("prompt_hash"))
     return hashed.repartition(partitions).mapInPandas(
-        _call_partition(client_factory, max_tokens, empty_is_error, error_chars), CALL_SCHEMA)
+        _call_partition(client_factory, max_tokens, empty_is_error), CALL_SCHEMA)
 
 
 def judge_runs(prompts: DataFrame, client_factory: Callable, now, max_tokens: int = 1600,
@@ -76,9 +75,9 @@ def judge_runs(prompts: DataFrame, client_factory: Callable, now, max_tokens: in
 
 def answer_questions(prompts: DataFrame, client_factory: Callable, now, max_tokens: int = 700,
                      partitions: int = 4) -> DataFrame:
-    """One call per valid chat question; an empty answer is an error, cut to 300."""
+    """One call per valid chat question; an empty answer is an error."""
     todo = prompts.select(F.col("conv_id").alias("key"), "prompt")
-    calls = call_model(todo, client_factory, max_tokens, partitions, empty_is_error=True, error_chars=300)
+    calls = call_model(todo, client_factory, max_tokens, partitions, empty_is_error=True)
     return calls.select(F.col("key").alias("conv_id"), F.col("reply").alias("answer"), "latency_ms", "error",
                         now.alias("answered_at"))
 

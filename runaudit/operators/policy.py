@@ -2,14 +2,17 @@
 
 A policy is a small YAML document. Its text is normalized the way a reader in
 text mode sees it (CRLF and lone CR become LF) and identified by the SHA-256
-of that text. The few values the jobs need are read with anchored patterns
-on the normalized text, so the work stays in column expressions.
+of that text. Version and rules are read by a YAML parser, in one pass over this
+small table.
 """
 
 from __future__ import annotations
 
+import pandas as pd
+import yaml
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runaudit.functions.text import sha256_hex
 
@@ -20,18 +23,22 @@ def normalize_newlines(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "\r\n", "\n"), "\r", "\n")
 
 
-def _unquote(value: Column) -> Column:
-    """A YAML scalar without its surrounding quotes."""
-    dq = F.regexp_extract(value, r'\A"(.*)"\z', 1)
-    sq = F.regexp_extract(value, r"\A'(.*)'\z", 1)
-    return (F.when(value.rlike(r'\A".*"\z'), F.regexp_replace(dq, r'\\(.)', "$1"))
-            .when(value.rlike(r"\A'.*'\z"), F.regexp_replace(sq, "''", "'"))
-            .otherwise(value))
+@F.pandas_udf(T.StructType([T.StructField("version", T.StringType()),
+                            T.StructField("instructions", T.ArrayType(T.StringType()))]))
+def _read_policy(texts: pd.Series) -> pd.DataFrame:
+    """Version and semantic instructions of each YAML text; every scalar stays text, so 1.10 is not 1.1."""
+    def read(text: str | None) -> tuple[str | None, list[str]]:
+        try:
+            data = yaml.load(text or "", yaml.BaseLoader)
+        except yaml.YAMLError:
+            data = None
+        data = data if isinstance(data, dict) else {}
+        rules = data["semantics"].get("instructions") if isinstance(data.get("semantics"), dict) else None
+        version = data.get("version")
+        return (version if isinstance(version, str) and version else None,
+                [r for r in rules if isinstance(r, str)] if isinstance(rules, list) else [])
 
-
-def _top_level_value(text: Column, key: str) -> Column:
-    raw = F.regexp_extract(text, rf"(?m)^{key}:[ \t]*([^\n#]*?)[ \t]*(?:#[^\n]*)?$", 1)
-    return F.nullif(_unquote(raw), F.lit(""))
+    return pd.DataFrame([read(t) for t in texts], columns=["version", "instructions"])
 
 
 def _section(text: Column, key: str) -> Column:
@@ -39,13 +46,6 @@ def _section(text: Column, key: str) -> Column:
     return F.regexp_extract(text, rf"(?m)^{key}:[^\n]*\n((?:[ \t]+[^\n]*(?:\n|\z)|\n)*)", 1)
 
 
-def _list_under(section: Column, key: str) -> Column:
-    """Items of a block list under an indented key of a section."""
-    block = F.regexp_extract(section, rf"(?m)^[ \t]+{key}:[^\n]*\n((?:[ \t]+-[^\n]*(?:\n|\z))*)", 1)
-    items = F.regexp_extract_all(block, F.lit(r"(?m)^[ \t]+-[ \t]*(.*?)[ \t]*$"), F.lit(1))
-    return F.transform(items, _unquote)
-
-
 def _number_under(section: Column, key: str) -> Column:
     return F.regexp_extract(section, rf"(?m)^[ \t]+{key}:[ \t]*([0-9.]+)", 1).try_cast("double")
 
@@ -57,15 +57,15 @@ def policy_versions(policy_files: DataFrame, active_version: str = ACTIVE_VERSIO
     bounds that the review and the weighted score read.
     """
     snap = normalize_newlines(F.col("policy_text"))
-    base = policy_files.select("policy_path", snap.alias("policy_snapshot"), "modified_at")
-    semantics = _section(F.col("policy_snapshot"), "semantics")
+    base = policy_files.select("policy_path", snap.alias("policy_snapshot"), "modified_at") \
+        .withColumn("_policy", _read_policy("policy_snapshot"))
     scoring = _section(F.col("policy_snapshot"), "scoring")
     out = base.select(
         "policy_path",
-        _top_level_value(F.col("policy_snapshot"), "version").alias("policy_version"),
+        F.col("_policy.version").alias("policy_version"),
         sha256_hex(F.col("policy_snapshot")).alias("policy_hash"),
         "policy_snapshot",
-        _list_under(semantics, "instructions").alias("semantic_instructions"),
+        F.col("_policy.instructions").alias("semantic_instructions"),
         _number_under(scoring, "execution").alias("weight_execution"),
         _number_under(scoring, "data_quality").alias("weight_data_quality"),
         _number_under(scoring, "semantics").alias("weight_semantics"),
@@ -109,7 +109,7 @@ def route_policies(watched: DataFrame, versions: DataFrame, active_version: str
     """The policy each watched job runs under, falling back to the active one."""
     canon = canonical_versions(versions).select("policy_version", "policy_hash")
     req = canon.select(F.col("policy_version").alias("requested_version"), F.col("policy_hash").alias("req_hash"))
-    act = canon.select(F.col("policy_version").alias("_active"), F.col("policy_hash").alias("act_hash"))
+    act = canon.where(F.col("policy_version") == active_version).select(F.col("policy_version").alias("_active"), F.col("policy_hash").alias("act_hash"))
     jobs = watched.select("job_id", F.col("policy_version").alias("requested_version"),
                           F.lit(active_version).alias("_active"))
     joined = jobs.join(req, "requested_version", "left").join(F.broadcast(act), "_active", "left")

@@ -242,19 +242,12 @@ def evidence_samples(audited: DataFrame, ltv: DataFrame, n: int = 20) -> DataFra
             .select("source_run_id", "sample_rank", "customer_id", "ltv", "as_of_date"))
 
 
-def approx_input_customers(events: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct input customers per run (HyperLogLog++), exact for small runs.
-
-    Each task keeps a fixed-size sketch per run and sketches merge in the
-    final aggregate, so no (run, customer) pairs are shuffled for large runs.
-    Runs whose estimate is at most ``exact_below`` are counted exactly in a
-    second pass that touches only their rows, since a sketch can be off by a
-    few keys even on tiny sets.
+def approx_input_customers(events: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct input customers per run, from one HyperLogLog sketch each.
+
+    Tasks keep a fixed-size sketch per run and the final aggregate merges them, so the
+    events are read once and no (run, customer) pairs are shuffled. Small sets are
+    held exactly by the sketch.
     """
-    approx = events.groupBy("source_run_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_keys"))
-    small = approx.filter(F.col("approx_keys") <= exact_below).select("source_run_id")
-    exact = (events.join(small, "source_run_id", "left_semi").groupBy("source_run_id")
-             .agg(F.count_distinct("customer_id").alias("exact_keys")))
-    return (approx.join(exact, "source_run_id", "left")
-            .select("source_run_id", F.coalesce("exact_keys", "approx_keys").alias("approx_keys")))
+    return events.groupBy("source_run_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).alias("approx_keys"))

@@ -15,18 +15,18 @@ KNOWN_SCENARIOS = ["normal", "stale", "incomplete", "semantic_bug", "runtime_fai
 # Report summaries by language and scenario key; "fallback" covers any other
 # scenario label. The summary follows the scenario label, not the findings.
 SUMMARIES = {
-    ("en", "normal"): "Run and output quality are within the policy.",
-    ("en", "stale"): "The output is older than the freshness limit allows.",
-    ("en", "incomplete"): "The output covers fewer customers than its input.",
-    ("en", "semantic_bug"): "The job code computes LTV in a way the policy forbids.",
-    ("en", "runtime_failure"): "The job failed before writing its output.",
-    ("en", "fallback"): "Analysis finished with the evidence that was available.",
-    ("ko", "normal"): "실행 결과와 산출물 품질이 정책 기준 안에 있습니다.",
-    ("ko", "stale"): "산출물 날짜가 최신성 기준보다 오래되었습니다.",
-    ("ko", "incomplete"): "산출물의 고객 수가 입력보다 적습니다.",
-    ("ko", "semantic_bug"): "작업 코드가 정책이 금지한 방식으로 LTV를 계산합니다.",
-    ("ko", "runtime_failure"): "작업이 산출물을 쓰기 전에 실패했습니다.",
-    ("ko", "fallback"): "확보된 근거로 분석을 마쳤습니다.",
+    ("en", "normal"): "No check of this run calls for action.",
+    ("en", "stale"): "Freshness: the newest output row lags the run by more than a day.",
+    ("en", "incomplete"): "Completeness: some input customers have no output row.",
+    ("en", "semantic_bug"): "Policy: a rule on how LTV is calculated may be broken by the source code.",
+    ("en", "runtime_failure"): "Execution: the run did not end in success, so its output cannot be relied on.",
+    ("en", "fallback"): "See the listed checks; this scenario has no summary of its own.",
+    ("ko", "normal"): "조치가 필요한 점검 항목이 없습니다.",
+    ("ko", "stale"): "최신성: 가장 최근 출력 행이 실행일보다 하루 넘게 늦습니다.",
+    ("ko", "incomplete"): "완전성: 출력 행이 없는 입력 고객이 있습니다.",
+    ("ko", "semantic_bug"): "정책: 소스 코드가 LTV 계산 규칙을 어겼을 수 있습니다.",
+    ("ko", "runtime_failure"): "실행: 성공으로 끝나지 않아 출력을 신뢰할 수 없습니다.",
+    ("ko", "fallback"): "이 시나리오에는 별도 요약이 없으니 점검 목록을 확인하세요.",
 }
 
 

@@ -207,23 +207,16 @@ def duration_anomalies(baselines: DataFrame, z: float = 3.5) -> DataFrame:
 def rollup_run_timeline(raw_runs: DataFrame) -> DataFrame:
     """Collapse the listing timeline to one row per job and run.
 
-    Every poll of the job service is a period row that repeats a run's state.
-    The rollup keeps the first and last poll, the number of polls, and the
-    state of the latest poll, so a run whose last poll lags behind still shows
-    what the live listing said most recently.
+    Every poll of the job service repeats a run's state, and a poll may lag
+    behind in some fields. The rollup keeps the first and last poll, the number
+    of polls, and each field as the latest poll that knows it gave it.
     """
-    latest = F.struct("listed_at", "life_cycle_state", "result_state", "end_ms", "start_ms")
+    fields = ["start_ms", "end_ms", "life_cycle_state", "result_state"]
     rolled = raw_runs.groupBy("job_id", "run_id").agg(
-        F.min("listed_at").alias("first_listed_at"),
-        F.max("listed_at").alias("last_listed_at"),
-        F.count_distinct("listed_at").alias("polls"),
-        F.max_by(latest, F.col("listed_at")).alias("latest"),
-    )
+        F.min("listed_at").alias("first_listed_at"), F.max("listed_at").alias("last_listed_at"),
+        F.count_distinct("listed_at").alias("polls"), *[latest_known(c).alias(c) for c in fields])
     return rolled.select(
-        "job_id", "run_id", "first_listed_at", "last_listed_at", "polls",
-        F.col("latest.life_cycle_state").alias("life_cycle_state"),
-        F.coalesce(F.col("latest.result_state"), F.lit("UNKNOWN")).alias("result_state"),
-        F.when(F.col("latest.start_ms").isNotNull(), F.timestamp_millis(F.col("latest.start_ms")))
-        .alias("start_time"),
-        end_time_of(F.col("latest.end_ms")).alias("end_time"),
-    )
+        "job_id", "run_id", "first_listed_at", "last_listed_at", "polls", "life_cycle_state",
+        F.coalesce("result_state", F.lit("UNKNOWN")).alias("result_state"),
+        F.when(F.col("start_ms").isNotNull(), F.timestamp_millis("start_ms")).alias("start_time"),
+        end_time_of(F.col("end_ms")).alias("end_time"))

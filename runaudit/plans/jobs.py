@@ -98,9 +98,11 @@ def rollup_run_timeline(spark, folder):
 def build_customer_ltv(spark, folder, absolute: bool = False):
     """Run the LTV job over every run's input, replacing each run's output."""
     t = InputTables(spark, folder)
-    rows = materialize(quality.build_customer_ltv(t.customer_events, _analysis(spark, folder).runs, absolute))
-    store_for(spark, folder).replace_by_key("customer_ltv", rows, t.customer_events.select("source_run_id"),
-                                            ["source_run_id"])
+    listed = _analysis(spark, folder).runs
+    rows = materialize(quality.build_customer_ltv(t.customer_events, listed, absolute))
+    # a listed run whose input is now empty loses its old output, too
+    keys = t.customer_events.select("source_run_id").union(listed.select("run_id"))
+    store_for(spark, folder).replace_by_key("customer_ltv", rows, keys, ["source_run_id"])
     return rows
 
 
@@ -222,10 +224,23 @@ def judge_prompts(spark, folder):
 
 
 def judge_runs(spark, folder, client_factory=model.OfflineJudge, now=DEFAULT_NOW, partitions: int = 4):
-    """Call the judging model once per audited run whose prompt has no stored reply."""
+    """Call the judging model once per audited run whose prompt has no stored reply.
+
+    New replies are stored under their run and prompt hash before they are
+    returned, so neither a second action nor a rerun calls the model again.
+    Returns the stored replies to the current prompts.
+    """
     a = _analysis(spark, folder, now)
-    return model.judge_runs(review.prompt_text(a.prompts), client_factory, ts(now), partitions=partitions,
-                            stored=a.t.model_replies)
+    store = store_for(spark, folder)
+    keys = ["source_run_id", "prompt_hash"]
+    prompts = materialize(review.prompt_text(a.prompts))
+    known = store.read("model_replies")
+    new = materialize(model.judge_runs(prompts, client_factory, ts(now), partitions=partitions,
+                                       stored=known.select(*keys).union(a.t.model_replies.select(*keys))))
+    store.insert_if_absent("model_replies", new, keys)
+    asked = prompts.select("source_run_id", F.sha2("prompt", 256).alias("prompt_hash"))
+    stored = store.read("model_replies")
+    return stored.join(asked, keys, "left_semi").select(*stored.columns)
 
 
 # --- policies ---------------------------------------------------------------
@@ -347,14 +362,18 @@ def late_runs(spark, folder, cursor_time: str = CURSOR_TIME):
     return watch.late_runs(a.runs, a.t.watched_jobs, a.t.analysis_requests, ts(cursor_time))
 
 
+def _add_requests(store: TableStore, requests: DataFrame) -> None:
+    """Store the requests that the stored table lacks; those it has keep their state."""
+    store.insert_if_absent("analysis_requests", requests.dropDuplicates(["source_run_id"]), ["source_run_id"])
+
+
 def enqueue_requests(spark, folder, cursor_time: str = CURSOR_TIME, now=DEFAULT_NOW, default_locale: str = "ko"):
     """Queue one PENDING request per new run that has none."""
     a = _analysis(spark, folder)
     new = watch.new_runs(a.runs, a.t.watched_jobs, ts(cursor_time))
     rows = materialize(watch.enqueue_requests(new, a.t.analysis_requests, ts(now), default_locale))
     store = store_for(spark, folder)
-    if not store.exists("analysis_requests"):
-        store.overwrite("analysis_requests", a.t.analysis_requests)
+    _add_requests(store, a.t.analysis_requests)
     store.insert_if_absent("analysis_requests", rows, ["source_run_id"])
     return rows
 
@@ -385,7 +404,8 @@ def watcher_tick(spark, folder, now=DEFAULT_NOW, default_locale: str = "ko", car
     By default the tick starts from the input request table with no prior
     cursors. With ``carry_state`` it continues from the request table and
     cursors its previous tick wrote, so ticks can be repeated or resumed
-    after a stop without enqueuing a run twice.
+    after a stop without enqueuing a run twice. Either way, a stored request
+    never returns to an earlier state.
     """
     a = _analysis(spark, folder)
     store = store_for(spark, folder)
@@ -396,7 +416,9 @@ def watcher_tick(spark, folder, now=DEFAULT_NOW, default_locale: str = "ko", car
         prior = store.read("watcher_state")
     next_requests, next_cursors = watch.watcher_tick(requests, a.runs, a.t.watched_jobs, ts(now),
                                                      default_locale, prior)
-    written = store.overwrite("analysis_requests", next_requests)
+    written = materialize(next_requests)
+    store.overwrite("analysis_requests", watch.furthest_requests(
+        store.read("analysis_requests").unionByName(written.select(*store.read("analysis_requests").columns))))
     store.upsert("watcher_state", next_cursors, ["job_id"])
     return written
 
@@ -538,8 +560,7 @@ def analyze_requests(spark, folder, now=DEFAULT_NOW, endpoint: str = reports.DEF
     store.replace_by_key("quality_metrics", a.metrics, keys, ["source_run_id"])
     store.insert_if_absent("llm_invocations", a.invocations, ["source_run_id", "invoked_at"])
     written = store.upsert("run_reports", materialize(a.reports), ["source_run_id"])
-    if not store.exists("analysis_requests"):
-        store.overwrite("analysis_requests", a.t.analysis_requests)
+    _add_requests(store, a.t.analysis_requests)
     done = keys.select("source_run_id", F.lit("COMPLETED").alias("status"), ts(now).alias("updated_at"))
     store.update_by_key("analysis_requests", done, ["source_run_id"], ["status", "updated_at"])
     return _rows_of(written, keys)

@@ -125,18 +125,18 @@ reports AS (
          WHEN score > 0 THEN 'LOW' ELSE 'NONE' END AS severity,
     r.score,
     CASE r.summary_key
-         WHEN 'en:normal' THEN 'Run and output quality are within the policy.'
-         WHEN 'en:stale' THEN 'The output is older than the freshness limit allows.'
-         WHEN 'en:incomplete' THEN 'The output covers fewer customers than its input.'
-         WHEN 'en:semantic_bug' THEN 'The job code computes LTV in a way the policy forbids.'
-         WHEN 'en:runtime_failure' THEN 'The job failed before writing its output.'
-         WHEN 'en:fallback' THEN 'Analysis finished with the evidence that was available.'
-         WHEN 'ko:normal' THEN '실행 결과와 산출물 품질이 정책 기준 안에 있습니다.'
-         WHEN 'ko:stale' THEN '산출물 날짜가 최신성 기준보다 오래되었습니다.'
-         WHEN 'ko:incomplete' THEN '산출물의 고객 수가 입력보다 적습니다.'
-         WHEN 'ko:semantic_bug' THEN '작업 코드가 정책이 금지한 방식으로 LTV를 계산합니다.'
-         WHEN 'ko:runtime_failure' THEN '작업이 산출물을 쓰기 전에 실패했습니다.'
-         WHEN 'ko:fallback' THEN '확보된 근거로 분석을 마쳤습니다.'
+         WHEN 'en:normal' THEN 'No check of this run calls for action.'
+         WHEN 'en:stale' THEN 'Freshness: the newest output row lags the run by more than a day.'
+         WHEN 'en:incomplete' THEN 'Completeness: some input customers have no output row.'
+         WHEN 'en:semantic_bug' THEN 'Policy: a rule on how LTV is calculated may be broken by the source code.'
+         WHEN 'en:runtime_failure' THEN 'Execution: the run did not end in success, so its output cannot be relied on.'
+         WHEN 'en:fallback' THEN 'See the listed checks; this scenario has no summary of its own.'
+         WHEN 'ko:normal' THEN '조치가 필요한 점검 항목이 없습니다.'
+         WHEN 'ko:stale' THEN '최신성: 가장 최근 출력 행이 실행일보다 하루 넘게 늦습니다.'
+         WHEN 'ko:incomplete' THEN '완전성: 출력 행이 없는 입력 고객이 있습니다.'
+         WHEN 'ko:semantic_bug' THEN '정책: 소스 코드가 LTV 계산 규칙을 어겼을 수 있습니다.'
+         WHEN 'ko:runtime_failure' THEN '실행: 성공으로 끝나지 않아 출력을 신뢰할 수 없습니다.'
+         WHEN 'ko:fallback' THEN '이 시나리오에는 별도 요약이 없으니 점검 목록을 확인하세요.'
     END AS summary,
     '1.1.0' AS policy_version, p.hash AS policy_hash, 'example-judge-model' AS model_endpoint,
     TIMESTAMPTZ '2027-01-01 00:00:00+00' AS created_at

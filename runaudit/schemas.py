@@ -63,6 +63,7 @@ STORED = {
     "analysis_requests": INPUTS["analysis_requests"],
     "watched_jobs": INPUTS["watched_jobs"],
     "customer_ltv": INPUTS["customer_ltv"],
+    "model_replies": INPUTS["model_replies"],
     "watcher_state": ("job_id long, last_end_time timestamp, last_run_id long, last_checked_at timestamp, "
                       "status string"),
     "run_reports": ("report_id string, source_run_id long, source_job_id long, scenario string, "
