@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from runaudit.llm.common import mix, text_buffer
 
 #: Labelled texts of each class that the network is fitted on at most.
-FIT_ROWS = 1_500
+FIT_ROWS = 1_000
 WINDOW, STEP, HIDDEN, INPUTS = 32, 16, 8, 3
 BUCKETS = 1 << 18
 
@@ -70,6 +70,16 @@ def tokenize(column: pa.Array) -> Tokens:
     return Tokens(bucket(words), bucket(codes), gram_start, np.searchsorted(first, start))
 
 
+def tokenize_all(texts: list[str | None], at_once: int = 200) -> Tokens:
+    """The same for a list of texts, a few at a time, since the letters' hashes take much more room than the words'."""
+    parts = [tokenize(pa.array(texts[k:k + at_once], pa.string())) for k in range(0, len(texts), at_once)]
+    words = np.cumsum([0, *(len(p.words) for p in parts)])
+    grams = np.cumsum([0, *(len(p.grams) for p in parts)])
+    return Tokens(np.concatenate([p.words for p in parts]), np.concatenate([p.grams for p in parts]),
+                  np.concatenate([p.gram_start + n for p, n in zip(parts, grams[:-1], strict=True)]),
+                  np.concatenate([*(p.text_start[:-1] + n for p, n in zip(parts, words[:-1], strict=True)), words[-1:]]))
+
+
 def evidence(keys: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Log odds of a toxic text for each bucket, drawn towards none where few texts hold it."""
     pairs = np.unique(keys.astype(np.int64) * len(toxic) + texts)
@@ -192,10 +202,9 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 8, seed: int =
     if toxic.all() or not toxic.any():
         return Model((np.zeros(BUCKETS, np.float32),) * 2, network)
     rng = np.random.default_rng(seed)
-    tokens = tokenize(pa.array(texts, pa.string()))
-    word_text = np.repeat(np.arange(len(texts)), np.diff(tokens.text_start))
-    gram_word = np.repeat(np.arange(len(tokens.words)), np.diff(tokens.gram_start, append=len(tokens.grams)))
-    gram_text = word_text[gram_word]
+    tokens = tokenize_all(texts)
+    word_text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(tokens.text_start))
+    gram_text = np.repeat(word_text, np.diff(tokens.gram_start, append=len(tokens.grams)))
 
     def tables(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         names = np.cumsum(chosen) - 1
