@@ -204,19 +204,31 @@ def duration_anomalies(baselines: DataFrame, z: float = 3.5) -> DataFrame:
             .select("run_id", "job_id", "dimension", "value", "median", "mad", "robust_z"))
 
 
-def rollup_run_timeline(raw_runs: DataFrame) -> DataFrame:
-    """Collapse the listing timeline to one row per job and run.
-
-    Every poll of the job service repeats a run's state, and a poll may lag
-    behind in some fields. The rollup keeps the first and last poll, the number
-    of polls, and each field as the latest poll that knows it gave it.
+def rollup_run_timeline(run_periods: DataFrame, raw_runs: DataFrame) -> DataFrame:
+    """One row per job and run from its hourly periods; listings fill what the timeline lags behind on.
+
+    A result in the timeline closes a run: its periods then give start and end.
+    Otherwise a listing, which only holds finished runs, gives the end and the
+    result (``UNKNOWN`` when no poll knows one). A run with neither is still
+    going on: its end and result are NULL. ``filled`` marks runs that needed a
+    listing. Copied periods count once, and both tables share one shuffle.
     """
-    fields = ["start_ms", "end_ms", "life_cycle_state", "result_state"]
-    rolled = raw_runs.groupBy("job_id", "run_id").agg(
-        F.min("listed_at").alias("first_listed_at"), F.max("listed_at").alias("last_listed_at"),
-        F.count_distinct("listed_at").alias("polls"), *[latest_known(c).alias(c) for c in fields])
-    return rolled.select(
-        "job_id", "run_id", "first_listed_at", "last_listed_at", "polls", "life_cycle_state",
-        F.coalesce("result_state", F.lit("UNKNOWN")).alias("result_state"),
-        F.when(F.col("start_ms").isNotNull(), F.timestamp_millis("start_ms")).alias("start_time"),
-        end_time_of(F.col("end_ms")).alias("end_time"))
+    none = F.lit(None)
+    timeline = run_periods.select(
+        "job_id", "run_id", "period_start", "period_end", "result_state", none.cast("timestamp").alias("listed_at"),
+        none.cast("long").alias("start_ms"), none.cast("long").alias("end_ms"), none.cast("string").alias("listed_state"))
+    listed = raw_runs.select(
+        "job_id", "run_id", none.cast("timestamp").alias("period_start"), none.cast("timestamp").alias("period_end"),
+        none.cast("string").alias("result_state"), "listed_at", "start_ms", "end_ms",
+        F.col("result_state").alias("listed_state"))
+    per_run = timeline.unionByName(listed).groupBy("job_id", "run_id").agg(
+        F.min("period_start").alias("first_start"), F.max("period_end").alias("last_end"),
+        F.count_distinct("period_start").alias("periods"), latest_known("result_state", "period_end").alias("closed"),
+        F.max("listed_at").alias("last_listed_at"), *[latest_known(c).alias(c) for c in ("start_ms", "end_ms", "listed_state")])
+    closed, is_listed = F.col("closed").isNotNull(), F.col("last_listed_at").isNotNull()
+    return per_run.select(
+        "job_id", "run_id", F.coalesce("first_start", F.timestamp_millis("start_ms")).alias("start_time"),
+        F.when(closed, F.col("last_end")).when(is_listed, F.coalesce(F.timestamp_millis("end_ms"), F.col("last_end")))
+        .alias("end_time"),
+        F.coalesce("closed", F.when(is_listed, F.coalesce("listed_state", F.lit("UNKNOWN")))).alias("result_state"),
+        "periods", (~closed & is_listed).alias("filled"))

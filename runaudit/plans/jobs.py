@@ -88,9 +88,10 @@ def duration_anomalies(spark, folder, z: float = 3.5):
 
 
 def rollup_run_timeline(spark, folder):
-    """One row per job and run from the listing timeline: first and last poll, poll count and the
-    state of the latest poll."""
-    return runs.rollup_run_timeline(InputTables(spark, folder).raw_runs)
+    """One row per job and run from the hourly run timeline: start, end, result and number of periods,
+    with the live listings where the timeline lags."""
+    t = InputTables(spark, folder)
+    return runs.rollup_run_timeline(t.run_periods, t.raw_runs)
 
 
 # --- LTV job and output quality ----------------------------------------------

@@ -29,6 +29,7 @@ _PARAM = T.StructType([T.StructField("name", T.StringType()), T.StructField("val
 
 INPUTS = {
     "jobs": "job_id long, job_name string, creator string, created_at timestamp",
+    "run_periods": "run_id long, job_id long, period_start timestamp, period_end timestamp, result_state string",
     "raw_runs": T.StructType([
         T.StructField("run_id", T.LongType()), T.StructField("job_id", T.LongType()),
         T.StructField("start_ms", T.LongType()), T.StructField("end_ms", T.LongType()),

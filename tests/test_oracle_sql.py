@@ -10,6 +10,8 @@ from tests.compare import assert_same
 
 SQL_FILES = {p.stem: (p, jobs) for p in (Path(jobs.__file__).parent / "sql").glob("*.sql")}
 SQL_FILES.update({p.stem: (p, streams) for p in (Path(streams.__file__).parent / "sql").glob("*.sql")})
+# the console stream ends with the registry that the batch commands give
+SQL_FILES["stream_registry"] = (SQL_FILES["apply_registry_commands"][0], streams)
 CASES = sorted(SQL_FILES)
 
 

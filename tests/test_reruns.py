@@ -78,8 +78,10 @@ def test_timeline_takes_each_field_from_the_latest_poll_that_knows_it(spark):
     poll = lambda minute, result, end: (1, 2, 1_000, end, None, None, None, None, "TERMINATED", result, None, None,
                                         T0 + dt.timedelta(minutes=minute))
     raw = spark.createDataFrame([poll(0, "SUCCESS", 61_000), poll(2, None, None)], INPUTS["raw_runs"])
-    row = runs.rollup_run_timeline(raw).first()
-    assert (row.polls, row.result_state, row.end_time) == (2, "SUCCESS", dt.datetime(1970, 1, 1, 0, 1, 1))
+    hour = spark.createDataFrame([(1, 2, T0, T0 + dt.timedelta(minutes=5), None), (3, 2, T0, T0, None)], INPUTS["run_periods"])
+    found = {r.run_id: r for r in runs.rollup_run_timeline(hour, raw).collect()}
+    assert found[1][2:] == (T0, dt.datetime(1970, 1, 1, 0, 1, 1), "SUCCESS", 1, True)
+    assert found[3][2:] == (T0, None, None, 1, False)  # still going on
 
 
 def test_sketch_counts_small_runs_exactly(spark):
