@@ -203,6 +203,33 @@ def reconcile_ltv(events: DataFrame, ltv: DataFrame, tolerance: float = 0.005) -
                     (w - e).alias("difference"), status.alias("status")))
 
 
+def judge_accuracy(events: DataFrame, ltv: DataFrame, gate: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """The model's verdict on each successful run beside what its written LTV shows.
+
+    A customer's LTV has a sign error when it equals the sum of absolute input
+    amounts but not the net sum: the run counted refunds as revenue. Runs without
+    a customer in both input and output are left out, as nothing can be compared.
+    """
+    judged = gate.filter(F.col("result_state") == "SUCCESS").select("source_run_id", "semantic_verdict")
+    keys = ["source_run_id", "customer_id"]
+    known = F.col("customer_id").isNotNull()
+    expected = events.filter(known).groupBy(*keys).agg(
+        (F.sum(cents(F.col("amount"))) / 100.0).alias("net"), (F.sum(cents(F.abs("amount"))) / 100.0).alias("gross"))
+    written = ltv.filter(known).groupBy(*keys).agg(F.sum("ltv").alias("written"))
+
+    def equals(column: str):
+        return F.coalesce(F.abs(F.col("written") - F.col(column)) <= tolerance, F.lit(False))
+
+    # NaN sorts above every number in Spark, so it equals neither sum
+    per_run = expected.join(written, keys).groupBy("source_run_id").agg(
+        F.count("*").alias("compared_customers"), F.count_if(equals("gross") & ~equals("net")).alias("sign_errors"))
+    wrong, verdict = F.col("sign_errors") > 0, F.col("semantic_verdict")
+    outcome = (F.when(verdict == "FAIL", F.when(wrong, "confirmed").otherwise("false_alarm"))
+               .when(verdict == "PASS", F.when(wrong, "missed").otherwise("agreed")).otherwise("undecided"))
+    return per_run.join(judged, "source_run_id").select(
+        "source_run_id", "compared_customers", "sign_errors", "semantic_verdict", outcome.alias("outcome"))
+
+
 def future_rows(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Input rows dated after the run's analysis date (the UTC day it ended).
 

@@ -248,3 +248,23 @@ def registry_kpis(watched: DataFrame, jobs: DataFrame) -> DataFrame:
         F.count_if(F.coalesce("enabled", F.lit(False))).alias("active_jobs"),
         F.count_if(~F.coalesce("enabled", F.lit(False))).alias("paused_jobs"),
         F.count_if(F.col("_visible").isNull()).alias("inaccessible_jobs"))
+
+
+def access_gaps(watched: DataFrame, jobs: DataFrame, run_tasks: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Missing access to watched jobs and to the notebooks of their current definitions, one row each.
+
+    Paused jobs count, since access is needed before they are switched on. A
+    notebook is readable if any of its exports has content, even empty content.
+    """
+    ids = watched.select("job_id").distinct()
+    none = F.lit(None).cast("string")
+    unseen = ids.join(jobs.select("job_id"), "job_id", "left_anti").select(
+        "job_id", F.lit("CAN_VIEW").alias("permission"), none.alias("source_path"), none.alias("error"))
+    notebooks = (run_tasks.filter(F.col("run_id").isNull() & F.col("source_path").isNotNull())
+                 .select("job_id", "source_path").join(ids, "job_id", "left_semi").distinct())
+    exports = source_files.select("source_path", F.col("content").isNotNull().alias("readable"), "error")
+    unread = (notebooks.join(exports, "source_path", "left").groupBy("job_id", "source_path")
+              .agg(F.coalesce(F.bool_or("readable"), F.lit(False)).alias("readable"), F.max("error").alias("error"))
+              .filter(~F.col("readable"))
+              .select("job_id", F.lit("CAN_READ").alias("permission"), "source_path", "error"))
+    return unseen.unionByName(unread)

@@ -147,6 +147,13 @@ def reconcile_ltv(spark, folder):
     return quality.reconcile_ltv(t.customer_events, t.customer_ltv)
 
 
+def judge_accuracy(spark, folder):
+    """Whether the model's verdict on each run agrees with the signs in its written LTV."""
+    a = _analysis(spark, folder)
+    gate = a.gate.join(a.audited.select("source_run_id", "result_state"), "source_run_id")
+    return quality.judge_accuracy(a.t.customer_events, a.t.customer_ltv, gate)
+
+
 def future_rows(spark, folder):
     """Per LTV run, input rows dated after the run's analysis date, which the policy forbids using."""
     return quality.future_rows(InputTables(spark, folder).customer_events, _analysis(spark, folder).runs)
@@ -503,6 +510,12 @@ def registry_kpis(spark, folder):
     return registry.registry_kpis(t.watched_jobs, t.jobs)
 
 
+def access_gaps(spark, folder):
+    """Permissions to ask an administrator for: watched jobs and notebooks that the auditor cannot read."""
+    t = InputTables(spark, folder)
+    return registry.access_gaps(t.watched_jobs, t.jobs, t.run_tasks, t.source_files)
+
+
 def latest_audit(spark, folder, limit: int = 30):
     """The newest registry audit events with parsed details."""
     t = InputTables(spark, folder)

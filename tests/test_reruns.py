@@ -88,3 +88,16 @@ def test_sketch_counts_small_runs_exactly(spark):
     events = spark.range(1, 101).selectExpr("id AS source_run_id", "explode(sequence(1L, id)) AS customer_id") \
         .union(spark.sql("SELECT 0L, CAST(NULL AS BIGINT)"))
     assert all(r.approx_keys == r.source_run_id for r in quality.approx_input_customers(events).collect())
+
+
+def test_verdicts_are_compared_with_the_written_signs(spark):
+    """Run 1 counts a refund as revenue, run 2 nets it, run 3 wrote NaN, run 4 failed, run 5 wrote nothing."""
+    events = spark.createDataFrame([(run, 9, amount) for run in range(1, 6) for amount in (10.0, -4.0)]
+                                   + [(1, None, 5.0)], "source_run_id long, customer_id long, amount double")
+    ltv = spark.createDataFrame([(1, 9, 14.0), (1, None, 5.0), (2, 9, 6.0), (3, 9, float("nan")), (4, 9, 14.0)],
+                                "source_run_id long, customer_id long, ltv double")
+    gate = spark.createDataFrame([(1, "SUCCESS", "PASS"), (2, "SUCCESS", "FAIL"), (3, "SUCCESS", None),
+                                  (4, "FAILED", "FAIL"), (5, "SUCCESS", "PASS")],
+                                 "source_run_id long, result_state string, semantic_verdict string")
+    found = {tuple(r) for r in quality.judge_accuracy(events, ltv, gate).collect()}
+    assert found == {(1, 1, 1, "PASS", "missed"), (2, 1, 0, "FAIL", "false_alarm"), (3, 1, 0, None, "undecided")}
