@@ -63,6 +63,22 @@ LABELLED = [
     (1, 1.00, 1, 1.00, 1, 1.00, 1, 0, 0), (14, 0.00, 3, 1.00, 110, 0.00, 1, 0, 0), (45, 0.00, 90, 0.00, 20, 0.00, 1, 0, 0),
     (9, 0.10, 75, 0.00, 0, 0.00, 1, 0, 0), (150, 0.00, 60, 0.00, 80, 0.00, 1, 0, 0), (25, 0.00, 30, 0.00, 28, 0.00, 1, 1, 0),
     (4, 1.00, 100, 0.00, 3, 1.00, 1, 1, 0), (60, 0.00, 45, 0.00, 90, 0.00, 1, 1, 0), (3, 0.00, 20, 0.00, 70, 0.00, 1, 1, 0),
+    # text before links: the end of an article before a footer or menu, and paragraphs before a list of links
+    (3, 0.00, 80, 0.00, 2, 1.00, 0, 1, 1), (9, 0.00, 60, 0.00, 1, 1.00, 0, 1, 1), (14, 0.10, 45, 0.00, 5, 0.80, 0, 1, 1),
+    (40, 0.00, 70, 0.00, 3, 1.00, 0, 1, 1), (110, 0.02, 25, 0.00, 6, 0.60, 0, 1, 1), (30, 0.00, 4, 1.00, 4, 1.00, 0, 1, 1),
+    (12, 0.00, 64, 0.00, 2, 1.00, 0, 0, 1), (28, 0.00, 50, 0.00, 1, 1.00, 0, 0, 1), (45, 0.05, 3, 1.00, 4, 1.00, 0, 0, 1),
+    (130, 0.00, 85, 0.00, 7, 0.90, 0, 0, 1), (70, 0.10, 0, 0.00, 2, 1.00, 0, 0, 1), (9, 0.00, 38, 0.02, 3, 0.70, 0, 0, 1),
+    # lists of links
+    (4, 1.00, 60, 0.00, 5, 1.00, 0, 1, 0), (5, 1.00, 4, 1.00, 3, 1.00, 0, 1, 0), (9, 1.00, 7, 1.00, 8, 1.00, 0, 1, 0),
+    (4, 1.00, 5, 1.00, 0, 0.00, 0, 1, 0), (3, 1.00, 40, 0.00, 4, 1.00, 0, 0, 0), (8, 1.00, 9, 1.00, 6, 1.00, 0, 0, 0),
+    (2, 1.00, 0, 0.00, 8, 0.00, 0, 0, 0), (3, 1.00, 70, 0.00, 0, 0.00, 0, 0, 0), (1, 1.00, 40, 0.00, 30, 0.00, 0, 0, 0),
+    (6, 1.00, 4, 1.00, 55, 0.00, 0, 1, 0), (2, 1.00, 3, 1.00, 18, 0.00, 0, 1, 0), (2, 1.00, 3, 1.00, 70, 0.00, 0, 0, 0),
+    (2, 1.00, 2, 1.00, 90, 0.00, 1, 0, 0), (3, 1.00, 1, 1.00, 60, 0.00, 1, 0, 0), (7, 1.00, 50, 0.00, 75, 0.00, 1, 0, 0),
+    (5, 1.00, 30, 0.00, 45, 0.00, 1, 1, 0), (2, 1.00, 6, 0.00, 120, 0.00, 1, 0, 0), (40, 0.60, 20, 0.00, 50, 0.00, 1, 0, 0),
+    # single linked lines and paragraphs full of links within an article
+    (5, 1.00, 30, 0.00, 12, 0.00, 0, 1, 1), (3, 1.00, 8, 0.00, 25, 0.00, 0, 1, 1), (1, 1.00, 70, 0.00, 4, 0.00, 0, 1, 1),
+    (9, 0.60, 20, 0.00, 3, 0.00, 0, 1, 1), (6, 1.00, 0, 0.00, 0, 0.00, 0, 1, 1), (45, 0.55, 40, 0.00, 60, 0.10, 0, 1, 1),
+    (30, 0.70, 55, 0.20, 9, 1.00, 0, 1, 1), (60, 0.50, 12, 1.00, 30, 0.00, 0, 1, 1), (25, 0.60, 3, 1.00, 4, 1.00, 0, 1, 1),
 ]
 
 

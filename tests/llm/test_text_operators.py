@@ -215,6 +215,27 @@ def test_main_text_of_pages(spark):
                      3: "", 4: "", 5: "", 6: "", 7: ""}
 
 
+@pytest.mark.parametrize("words", [1, 5, 12, 17, 25, 26, 60, 400])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>"])
+def test_paragraphs_before_links_are_kept(words, around):
+    last, links = " ".join(["word"] * words), "<ul><li><a href='/a'>Another page</a><li><a href='/b'>One more</a></ul>"
+    text = f"<h1>Title</h1><p>{'first ' * 30}</p><p>{last}</p>"
+    want = " ".join(["Title", *["first"] * 30, last])
+    for after in (f"<footer>{links}</footer>", f"<nav>{links}</nav>", f"<div class='related'>{links}</div>", f"<div>{links}</div>"):
+        assert html_text.main_text(around.format(text) + after) == want
+        assert html_text.main_text(around.format(text + after)) == want
+    listed = html_text.main_text(around.format(f"{text}{links}<p>{last}</p>"))
+    assert listed.startswith(want) and listed.endswith(last) and listed.count(last) >= 2
+
+
+@pytest.mark.parametrize("words", [12, 17, 25, 26, 60, 400])
+def test_paragraphs_before_links_on_pages_without_an_article(words):
+    last = " ".join(["word"] * words)
+    page = f"<div><p>{'first ' * 30}</p><p>{last}</p></div><div><a href='/a'>Another page</a></div><div><a href='/b'>More</a></div>"
+    assert html_text.main_text(page) == " ".join([*["first"] * 30, last])
+    assert html_text.main_text(f"<div><a href='/in'>Log in</a></div><article><p>{last}</p></article>") == last
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     long = "é<p>" + "payload\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(1, "http://www.a.org/x", long), (2, "http://b.org/", long), (3, None, None), (4, "http://a.org/x", "short"),
