@@ -2,10 +2,15 @@
 
 A page is cut into a flat row of text blocks at its block-level tags. Each
 block is described by its word count and link density, those of the blocks
-before and after it, and by whether the elements around it are named for page
-furniture or for the article. A decision tree, trained on the small labelled
-table below, keeps a block or drops it. The kept blocks are joined in page
-order.
+before and after it, and by whether it belongs to page furniture or to the
+article. A decision tree, trained on the small labelled table below, keeps a
+block or drops it. The kept blocks are joined in page order.
+
+The innermost element that is marked as furniture or article decides, so an
+article survives a wrapper named for the sidebar next to it. Some furniture
+holds articles of its own, such as comments and teasers, or boxes with a
+"content"; these stay furniture unless the page has no other article and they
+hold most of its text.
 
 Scripts, styles, comments and markup never count as text. Character references
 are decoded; white space inside a block becomes one space. NULL, empty and
@@ -31,13 +36,14 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
              "strike strong sub sup time tt u var wbr img br".split())
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and names in class, id or role that mark what surrounds an article.
+#: Elements and names in class, id or role that mark what surrounds an article, and those that hold other articles.
 FURNITURE = set("nav header footer aside form button menu dialog".split())
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation "
     "menu breadcrumb breadcrumbs header masthead footer sidebar aside widget related recommended share sharing social "
     "cookie cookies consent notice alert popup modal newsletter subscribe signup login search form comment comments "
     "respond reply replies disqus pagination pager copyright legal toolbar".split())
+OTHERS = set("comment comments respond reply replies disqus related recommended sponsored".split())
 ARTICLE = {"article", "main"}
 ARTICLE_NAMES = set("article main content post entry story".split())
 
@@ -45,11 +51,14 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_PART = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+#: Parts of a name; what follows "has" or "with" stands beside the text, not around it.
+_PART = re.compile(r"\b(?:has|with|without|no)[-_][^\s]*|([a-z]+)")
+#: What an element makes of the text in it; nothing within closed furniture is an article.
+PLAIN, IN_ARTICLE, IN_FURNITURE, CLOSED = range(4)
 
 #: Labelled blocks: words, link density, words and link density of the block before and of the one after, whether
-#: furniture or an article surrounds the block, and whether it is main text.
+#: it belongs to furniture or to an article, and whether it is main text.
 LABELLED = [
     (120, 0.00, 80, 0.00, 95, 0.00, 0, 1, 1), (45, 0.05, 120, 0.00, 60, 0.02, 0, 1, 1), (1, 0.00, 8, 0.00, 90, 0.00, 0, 1, 1),
     (8, 0.00, 6, 0.00, 120, 0.00, 0, 1, 1), (3, 0.00, 40, 0.00, 12, 0.00, 0, 1, 1), (2, 1.00, 50, 0.00, 70, 0.00, 0, 1, 1),
@@ -61,8 +70,8 @@ LABELLED = [
     (12, 0.85, 8, 0.90, 10, 0.70, 0, 0, 0), (30, 0.75, 12, 0.90, 25, 0.80, 0, 0, 0), (3, 0.00, 2, 1.00, 2, 1.00, 0, 0, 0),
     (4, 0.00, 3, 0.00, 2, 0.50, 0, 0, 0), (6, 0.00, 5, 1.00, 0, 0.00, 0, 0, 0), (2, 0.00, 0, 0.00, 0, 0.00, 0, 0, 0),
     (1, 1.00, 1, 1.00, 1, 1.00, 1, 0, 0), (14, 0.00, 3, 1.00, 110, 0.00, 1, 0, 0), (45, 0.00, 90, 0.00, 20, 0.00, 1, 0, 0),
-    (9, 0.10, 75, 0.00, 0, 0.00, 1, 0, 0), (150, 0.00, 60, 0.00, 80, 0.00, 1, 0, 0), (25, 0.00, 30, 0.00, 28, 0.00, 1, 1, 0),
-    (4, 1.00, 100, 0.00, 3, 1.00, 1, 1, 0), (60, 0.00, 45, 0.00, 90, 0.00, 1, 1, 0), (3, 0.00, 20, 0.00, 70, 0.00, 1, 1, 0),
+    (9, 0.10, 75, 0.00, 0, 0.00, 1, 0, 0), (150, 0.00, 60, 0.00, 80, 0.00, 1, 0, 0), (25, 0.00, 30, 0.00, 28, 0.00, 1, 0, 0),
+    (4, 1.00, 100, 0.00, 3, 1.00, 1, 0, 0), (60, 0.00, 45, 0.00, 90, 0.00, 1, 0, 0), (3, 0.00, 20, 0.00, 70, 0.00, 1, 0, 0),
     # text before links: the end of an article before a footer or menu, and paragraphs before a list of links
     (3, 0.00, 80, 0.00, 2, 1.00, 0, 1, 1), (9, 0.00, 60, 0.00, 1, 1.00, 0, 1, 1), (14, 0.10, 45, 0.00, 5, 0.80, 0, 1, 1),
     (40, 0.00, 70, 0.00, 3, 1.00, 0, 1, 1), (110, 0.02, 25, 0.00, 6, 0.60, 0, 1, 1), (30, 0.00, 4, 1.00, 4, 1.00, 0, 1, 1),
@@ -74,7 +83,7 @@ LABELLED = [
     (2, 1.00, 0, 0.00, 8, 0.00, 0, 0, 0), (3, 1.00, 70, 0.00, 0, 0.00, 0, 0, 0), (1, 1.00, 40, 0.00, 30, 0.00, 0, 0, 0),
     (6, 1.00, 4, 1.00, 55, 0.00, 0, 1, 0), (2, 1.00, 3, 1.00, 18, 0.00, 0, 1, 0), (2, 1.00, 3, 1.00, 70, 0.00, 0, 0, 0),
     (2, 1.00, 2, 1.00, 90, 0.00, 1, 0, 0), (3, 1.00, 1, 1.00, 60, 0.00, 1, 0, 0), (7, 1.00, 50, 0.00, 75, 0.00, 1, 0, 0),
-    (5, 1.00, 30, 0.00, 45, 0.00, 1, 1, 0), (2, 1.00, 6, 0.00, 120, 0.00, 1, 0, 0), (40, 0.60, 20, 0.00, 50, 0.00, 1, 0, 0),
+    (5, 1.00, 30, 0.00, 45, 0.00, 1, 0, 0), (2, 1.00, 6, 0.00, 120, 0.00, 1, 0, 0), (40, 0.60, 20, 0.00, 50, 0.00, 1, 0, 0),
     # single linked lines and paragraphs full of links within an article
     (5, 1.00, 30, 0.00, 12, 0.00, 0, 1, 1), (3, 1.00, 8, 0.00, 25, 0.00, 0, 1, 1), (1, 1.00, 70, 0.00, 4, 0.00, 0, 1, 1),
     (9, 0.60, 20, 0.00, 3, 0.00, 0, 1, 1), (6, 1.00, 0, 0.00, 0, 0.00, 0, 1, 1), (45, 0.55, 40, 0.00, 60, 0.10, 0, 1, 1),
@@ -113,29 +122,41 @@ def keeps(node, block: tuple) -> bool:
     return node
 
 
-def _kind(name: str, attributes: str) -> int:
-    """1 for an element of page furniture, 2 for one that holds the article, else 0."""
-    if name in FURNITURE:
-        return 1
+def _inside(name: str, attributes: str, around: int, innermost: bool, first: bool) -> int:
+    """What an element makes of its text, given what surrounds it and whether it starts before all text."""
+    if around == CLOSED or name in FURNITURE and name != "form":
+        return CLOSED
     if name in ARTICLE:
-        return 2
-    words = {w for found in _NAMES.findall(attributes) for w in _PART.findall("".join(found).lower())} \
-        if "=" in attributes and name not in ("html", "body") else ()
-    return 1 if not FURNITURE_NAMES.isdisjoint(words) else 2 if not ARTICLE_NAMES.isdisjoint(words) else 0
-
-
-def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
-    """The flat text blocks: text, words, link density, inside furniture, inside an article."""
+        return IN_ARTICLE
+    named = {w: kind.lower() for kind, *found in _NAMES.findall(attributes) for w in _PART.findall("".join(found).lower())} \
+        if "=" in attributes and name not in ("html", "body") else {}
+    if name == "form":
+        named.pop("form", None)
+        if not first:  # a form that starts before all text holds the page
+            return IN_FURNITURE
+    article = ARTICLE_NAMES.intersection(named)
+    if not FURNITURE_NAMES.isdisjoint(named):
+        return IN_FURNITURE if innermost or article or OTHERS.isdisjoint(named) else CLOSED
+    if article and (innermost or around != IN_FURNITURE or any(named[w] != "class" for w in article)):
+        return IN_ARTICLE
+    return around
+
+
+def blocks(page: str, innermost: bool = False) -> list[tuple[str, int, float, int, int]]:
+    """The flat text blocks: text, words, link density, of furniture, of an article.
+
+    With ``innermost``, furniture known by its name never keeps an article from counting.
+    """
     out, text, linked = [], [], []
-    stack: list[tuple[str, int]] = []  # open elements and their kinds
-    inside = [0, 0, 0]
+    stack: list[tuple[str, int]] = [("", PLAIN)]  # open elements and what they make of their text
     in_link, at = 0, 0
 
     def close_block() -> None:
         words = entities.unescape("".join(text)).split()
         if words:
             share = len(entities.unescape(" ".join(linked)).split()) / len(words)
-            out.append((" ".join(words), len(words), min(share, 1.0), int(inside[1] > 0), int(inside[2] > 0)))
+            inside = stack[-1][1]
+            out.append((" ".join(words), len(words), min(share, 1.0), int(inside >= IN_FURNITURE), int(inside == IN_ARTICLE)))
         text.clear()
         linked.clear()
 
@@ -161,25 +182,18 @@ def blocks(page: str) -> list[tuple[str, int, float, int, int]]:
         in_link = 0
         if token["end"]:
             if any(name == opened for opened, _ in stack):
-                while True:
-                    opened, kind = stack.pop()
-                    inside[kind] -= 1
-                    if opened == name:
-                        break
+                while stack.pop()[0] != name:
+                    pass
         elif name not in VOID and not token["attributes"].endswith("/"):
-            if name in ("p", "li") and stack and stack[-1][0] == name:  # these end where the next begins
-                inside[stack.pop()[1]] -= 1
-            kind = _kind(name, token["attributes"])
-            stack.append((name, kind))
-            inside[kind] += 1
+            if name in ("p", "li") and stack[-1][0] == name:  # these end where the next begins
+                stack.pop()
+            stack.append((name, _inside(name, token["attributes"], stack[-1][1], innermost, not out)))
     add(page[at:])
     close_block()
     return out
 
 
-def main_text(page: str | None) -> str:
-    """The kept blocks of a page in order, joined by a space."""
-    found = blocks(page or "")
+def _kept(found: list[tuple[str, int, float, int, int]]) -> str:
     none = ("", 0, 0.0, 0, 0)
     around = [none, *found, none]
     return " ".join(
@@ -187,6 +201,17 @@ def main_text(page: str | None) -> str:
         if keeps(tree(), (b[1], b[2], before[1], before[2], after[1], after[2], b[3], b[4])))
 
 
+def main_text(page: str | None) -> str:
+    """The kept blocks of a page in order, joined by a space."""
+    found = blocks(page or "")
+    text = _kept(found)
+    if any(b[3] for b in found) and not any(b[4] for b in found):
+        wrapped = _kept(blocks(page, innermost=True))
+        if len(wrapped) > 2 * len(text):
+            return wrapped
+    return text
+
+
 def extract(pages: DataFrame, html: str = "html", out: str = "main_text") -> DataFrame:
     """Add the main text of each page; a column named ``out`` is replaced."""
     @F.pandas_udf("string")

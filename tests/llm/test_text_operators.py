@@ -236,6 +236,31 @@ def test_paragraphs_before_links_on_pages_without_an_article(words):
     assert html_text.main_text(f"<div><a href='/in'>Log in</a></div><article><p>{last}</p></article>") == last
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content has-sidebar'", "div id=page-with-header", "div class='layout sidebar-left'", "div class=comments",
+    "div class='wrap no-footer'", "div role=form", "form action='/'", "form id=form1", "section class='related'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div id=content", "div class='entry-content'"])
+def test_articles_in_marked_wrappers_are_kept(wrapper, inner):
+    end, inner_end = wrapper.split()[0], inner.split()[0]
+    article = f"<{inner}><h1>Title</h1><p>{'text ' * 30}</p><div class='share'>Share this</div><p>The end.</p></{inner_end}>"
+    menu, side = "<nav><a href='/'>Home</a></nav>", "<div class='sidebar'><p>Our newest pages, listed here for all readers.</p></div>"
+    want = " ".join(["Title", *["text"] * 30, "The end."])
+    assert html_text.main_text(f"<body><{wrapper}>{menu}{article}{side}</{end}></body>") == want
+
+
+def test_furniture_with_articles_of_its_own_is_dropped():
+    article = f"<article><p>{'text ' * 30}</p></article>"
+    for other in ("<section id='comments'><article class='comment-body'><p>{}</p></article></section>",
+                  "<div class='related-posts'><article><p>{}</p></article></div>", "<aside><article><p>{}</p></article></aside>",
+                  "<div class='cookie'><div class='content'><p>{}</p></div></div>", "<form><p>{}</p></form>"):
+        assert html_text.main_text(article + other.format("other " * 40)) == " ".join(["text"] * 30)
+
+
+def test_forms_around_a_page_without_an_article():
+    page = f"<body><form id='form1'><nav><a href='/'>Home</a></nav><div><p>{'text ' * 30}</p></div></form></body>"
+    assert html_text.main_text(page) == " ".join(["text"] * 30)
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     long = "é<p>" + "payload\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(1, "http://www.a.org/x", long), (2, "http://b.org/", long), (3, None, None), (4, "http://a.org/x", "short"),
