@@ -286,6 +286,39 @@ def test_licences_in_texts(spark):
     assert dict(rows(found)) == {0: ["MIT"], 1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: [], 5: [], 6: [], 7: []}
 
 
+FREE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+BSD = licences.TEMPLATES["BSD-2-Clause"][-1].split(" THIS SOFTWARE")[0].replace("Redistributions", "* Redistributions")
+LIABLE = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
+
+
+@pytest.mark.parametrize(("notice", "names"), [
+    ("Copyright 2020 Foo Inc. Released under the MIT License. See the LICENSE file for details.", ["MIT"]),
+    ("Released under the MIT License. Parts are licensed under the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
+    (FREE.format("program", "General", 2), ["GPL-2.0"]), (FREE.format("program", "General", 3), ["GPL-3.0"]),
+    (FREE.format("library", "Lesser General", "2.1"), ["LGPL-2.1"]), (FREE.format("program", "Lesser General", 3), ["LGPL-3.0"]),
+    (FREE.format("library", "Library General", 2), ["LGPL-2.0"]), (FREE.format("program", "Affero General", 3), ["AGPL-3.0"]),
+    (f"{BSD} {LIABLE}", ["BSD-2-Clause"]),
+    (f"{BSD} * Neither the name of Foo Inc. nor the names of its contributors may be used to endorse or promote products "
+     f"derived from this software without specific prior written permission. {LIABLE}", ["BSD-3-Clause"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("This project is licensed under the terms of the ISC license.", []),
+    ("It was released under the bridge, and the license of the work is unknown.", []),
+])
+def test_licence_notices_inside_other_text(notice, names):
+    known = licences.Templates(licences.TEMPLATES, licences.THRESHOLD)
+    for text in (notice, f"{'Some words before. ' * 50}{notice} {'And some more after it. ' * 50}", f"Intro, {notice}\n\nEnd",
+                 f"a b c {notice.replace(' ', chr(10))} d e f", f"{notice} {notice}"):
+        assert sorted(name for name, _ in known.matches(text)) == names
+
+
+def test_every_licence_template_names_its_licence():
+    known = licences.Templates(licences.TEMPLATES, licences.THRESHOLD)
+    for name, notices in licences.TEMPLATES.items():
+        for notice in notices:
+            assert known.matches(f"See here: {notice}. Thank you.") == [(name, 1.0)]
+
+
 def test_held_out_rows_follow_the_id(spark):
     ids = spark.range(50).withColumnRenamed("id", "doc_id")
     found = dict(rows(ids.select("doc_id", queries._held_out(4, 2))))
