@@ -31,10 +31,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates (80 per cent of five-word shingles), that with the smallest id."""
-    groups = minhash.near_duplicates(docs, percent=80, width=5).where("kept").select("doc_id")
-    kept = docs.join(groups.distinct(), "doc_id", "left_semi").union(docs.where("doc_id IS NULL"))
-    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates (80 per cent of five-word shingles), that with the smallest id.
+
+    Ids may be NULL or repeat: rows are told apart by id and text, and a known id comes before NULL. Documents
+    without words are near no other and stay.
+    """
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    keyed = docs.where(has_words).withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    kept = minhash.near_duplicates(keyed, percent=80, width=5, doc_id="_row").where("kept").select("_row")
+    return keyed.join(kept.distinct(), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns) \
+        .union(docs.where(~has_words))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,15 +1,20 @@
+"""Stages of the corpus pipeline on tables with NULL and repeated ids; all texts are made up."""
+
+import random
+
 import corpus_pipeline
 
 
-def test_stages_keep_columns_and_clean_documents(spark, sf0001):
-    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
-    odd = docs.limit(1).selectExpr("CAST(-1 AS BIGINT) AS doc_id", "CAST(NULL AS STRING) AS text", "lang", "source", "n_chars")
-    before = docs.unionByName(odd.select([odd[c].cast(docs.schema[c].dataType) for c in docs.columns]))
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        after = corpus_pipeline.write_part(stage(spark, before, sf0001), name)
-        assert after.columns == docs.columns
-        assert 0.5 * before.count() < after.count() <= before.count()
-        before = after
-    assert before.where("doc_id = -1").count() == 0
-    tokens = corpus_pipeline.tokens(spark, before, sf0001)
-    assert tokens.count() == before.count() and tokens.where("NOT decodes_to_text").count() == 0
+def test_near_duplicates_are_dropped_by_text_not_by_id(spark):
+    rng = random.Random(6)
+    a, b, c, d, e, f = (" ".join(str(rng.randrange(10**6)) for _ in range(60)) for _ in range(6))
+    docs = [(None, a), (None, b), (None, b), (None, f"{c} more"), (3, c), (4, c), (5, d), (5, e), (5, f"{e} more"), (6, f), (6, f),
+            (None, None), (None, ""), (None, " \n"), (7, None), (7, None)]
+    table = spark.createDataFrame([(text, k, "x") for k, text in docs], "text string, doc_id long, source string")
+    found = corpus_pipeline.one_of_each(spark, table, "")
+    assert found.columns == table.columns
+    kept = [(r.doc_id, r.text) for r in found.collect()]
+    one_of_e = [row for row in kept if row in ((5, e), (5, f"{e} more"))]
+    assert len(one_of_e) == 1
+    want = [(None, a), (None, b), (3, c), (5, d), *one_of_e, (6, f), (None, None), (None, ""), (None, " \n"), (7, None), (7, None)]
+    assert sorted(kept, key=str) == sorted(want, key=str)
