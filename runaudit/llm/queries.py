@@ -8,12 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.llm import decontamination, html_text, language, licences, minhash, pieces, quality, toxicity, vectors, warc
+from runaudit.llm import (alignment, decontamination, html_text, language, licences, minhash, neighbours, pieces, prefixes, quality,
+                          toxicity, vectors, warc)
 from runaudit.llm.common import remainder, table
 from runaudit.session import ensure_checkpoint_dir
+from runaudit.sources.store import write_part
 
-#: Name of the SentencePiece model file in the tokenizer folder.
+#: Names of the SentencePiece model file and of the byte-level vocabulary in the tokenizer folder.
 MODEL_FILE = "piece_bpe_32k.model"
+BYTE_FILE = "byte_bpe_50k.json"
 
 
 def _held_out(modulus: int, value: int):
@@ -108,3 +111,44 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return licences.scan(docs).select("doc_id", F.get("licences", F.lit(0))["licence"].alias("licence"),
                                       F.get("licences", F.lit(0))["dice"].alias("dice"), "licences")
+
+
+def shared_openings(turns: DataFrame, group: int = 100, openings: int = 6) -> tuple[DataFrame, DataFrame]:
+    """Conversations that take over the opening turns of another one; returns their turns and their ids.
+
+    In each ``group`` of consecutive ids, conversation ``c`` starts with the
+    first ``h`` turns of the group's first conversation (none where it is
+    missing), followed by its own turns after its first ``h``; ``h`` is crc32 of
+    ``c`` modulo ``openings``.
+    """
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n"))
+    heads = sizes.select(F.col("conv_id").alias("head"), F.col("n").alias("head_n"))
+    plan = write_part(sizes.withColumn("h", remainder("conv_id", openings)).withColumn("head", F.col("conv_id") - F.col("conv_id") % group)
+                      .join(heads, "head", "left").select(
+                          "conv_id", "head", "h", F.least("h", F.coalesce("head_n", F.lit(0))).alias("taken")), "openings")
+    opening = turns.where(F.col("position") < openings).withColumnRenamed("conv_id", "head").join(
+        plan, "head").where("position <= taken").select("conv_id", "position", "a", "b", "chars")
+    own = turns.join(plan, "conv_id").where("position > h").select(
+        "conv_id", (F.col("position") - F.col("h") + F.col("taken")).alias("position"), "a", "b", "chars")
+    return opening.union(own), plan.select("conv_id")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes of the prefix tree of all conversations, each starting with its group's opening turns."""
+    rebuilt, ids = shared_openings(write_part(prefixes.turns_of(table(spark, folder, "conversations")), "turns"))
+    return prefixes.prefix_tree(write_part(rebuilt, "rebuilt-turns"), ids)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth of them."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    index = write_part(neighbours.build_index(rows, most=20), "vector-graphs")
+    return neighbours.search(index, rows.where("vec_id % 20 = 0"), most=20)
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how usual their links are in all documents."""
+    place = tokenizers or os.environ["TOKENIZER_DIR"]
+    byte_model, piece_model = (pieces.read_model(spark, f"{place}/{name}") for name in (BYTE_FILE, MODEL_FILE))
+    aligned = write_part(alignment.align(table(spark, folder, "documents").select("doc_id", "text"), byte_model, piece_model), "aligned")
+    return alignment.score_links(aligned, alignment.piece_count(piece_model))
