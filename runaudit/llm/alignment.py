@@ -45,7 +45,7 @@ from runaudit.sources.store import write_part
 #: How a byte-level vocabulary splits a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that a task aligns at a time; it bounds memory and changes no result.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_500_000
 #: A space between other white space, or between it and the end of the text.
 _SPACED = re.compile(r"\s (?:\s|\Z)")
 #: Links of a group beyond which its repeated tokens are counted before they are paired.

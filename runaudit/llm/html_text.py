@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -47,9 +48,12 @@ OTHERS = set("comment comments respond reply replies disqus related recommended
 ARTICLE = {"article", "main"}
 ARTICLE_NAMES = set("article main content post entry story".split())
 
+#: The rest of a tag. A quoted value may hold ">"; a quote that never closes is a character like any other, so a tag
+#: is read once from start to end whatever follows.
+_REST = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + rf")\b{_REST}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{_REST})(?:>|\Z)|<[!?][^>]*(?:>|\Z)|<\Z",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 #: Parts of a name; what follows "has" or "with" stands beside the text, not around it.
@@ -68,7 +72,7 @@ LABELLED = [
     (60, 0.00, 0, 0.00, 0, 0.00, 0, 0, 1), (22, 0.00, 4, 1.00, 3, 1.00, 0, 0, 1), (16, 0.05, 2, 0.00, 30, 0.00, 0, 0, 1),
     (2, 1.00, 1, 1.00, 1, 1.00, 0, 0, 0), (1, 1.00, 2, 1.00, 90, 0.00, 0, 0, 0), (4, 0.80, 60, 0.00, 3, 1.00, 0, 0, 0),
     (12, 0.85, 8, 0.90, 10, 0.70, 0, 0, 0), (30, 0.75, 12, 0.90, 25, 0.80, 0, 0, 0), (3, 0.00, 2, 1.00, 2, 1.00, 0, 0, 0),
-    (4, 0.00, 3, 0.00, 2, 0.50, 0, 0, 0), (6, 0.00, 5, 1.00, 0, 0.00, 0, 0, 0), (2, 0.00, 0, 0.00, 0, 0.00, 0, 0, 0),
+    (4, 0.00, 3, 1.00, 2, 0.50, 0, 0, 0), (6, 0.00, 5, 1.00, 0, 0.00, 0, 0, 0), (2, 0.00, 0, 0.00, 0, 0.00, 0, 0, 1),
     (1, 1.00, 1, 1.00, 1, 1.00, 1, 0, 0), (14, 0.00, 3, 1.00, 110, 0.00, 1, 0, 0), (45, 0.00, 90, 0.00, 20, 0.00, 1, 0, 0),
     (9, 0.10, 75, 0.00, 0, 0.00, 1, 0, 0), (150, 0.00, 60, 0.00, 80, 0.00, 1, 0, 0), (25, 0.00, 30, 0.00, 28, 0.00, 1, 0, 0),
     (4, 1.00, 100, 0.00, 3, 1.00, 1, 0, 0), (60, 0.00, 45, 0.00, 90, 0.00, 1, 0, 0), (3, 0.00, 20, 0.00, 70, 0.00, 1, 0, 0),
@@ -77,13 +81,23 @@ LABELLED = [
     (40, 0.00, 70, 0.00, 3, 1.00, 0, 1, 1), (110, 0.02, 25, 0.00, 6, 0.60, 0, 1, 1), (30, 0.00, 4, 1.00, 4, 1.00, 0, 1, 1),
     (12, 0.00, 64, 0.00, 2, 1.00, 0, 0, 1), (28, 0.00, 50, 0.00, 1, 1.00, 0, 0, 1), (45, 0.05, 3, 1.00, 4, 1.00, 0, 0, 1),
     (130, 0.00, 85, 0.00, 7, 0.90, 0, 0, 1), (70, 0.10, 0, 0.00, 2, 1.00, 0, 0, 1), (9, 0.00, 38, 0.02, 3, 0.70, 0, 0, 1),
-    # lists of links
-    (4, 1.00, 60, 0.00, 5, 1.00, 0, 1, 0), (5, 1.00, 4, 1.00, 3, 1.00, 0, 1, 0), (9, 1.00, 7, 1.00, 8, 1.00, 0, 1, 0),
-    (4, 1.00, 5, 1.00, 0, 0.00, 0, 1, 0), (3, 1.00, 40, 0.00, 4, 1.00, 0, 0, 0), (8, 1.00, 9, 1.00, 6, 1.00, 0, 0, 0),
+    # lists of links: those of an article are its sources, others lead away
+    (4, 1.00, 60, 0.00, 5, 1.00, 0, 1, 1), (5, 1.00, 4, 1.00, 3, 1.00, 0, 1, 1), (9, 1.00, 7, 1.00, 8, 1.00, 0, 1, 1),
+    (4, 1.00, 5, 1.00, 0, 0.00, 0, 1, 1), (3, 1.00, 40, 0.00, 4, 1.00, 0, 0, 0), (8, 1.00, 9, 1.00, 6, 1.00, 0, 0, 0),
     (2, 1.00, 0, 0.00, 8, 0.00, 0, 0, 0), (3, 1.00, 70, 0.00, 0, 0.00, 0, 0, 0), (1, 1.00, 40, 0.00, 30, 0.00, 0, 0, 0),
-    (6, 1.00, 4, 1.00, 55, 0.00, 0, 1, 0), (2, 1.00, 3, 1.00, 18, 0.00, 0, 1, 0), (2, 1.00, 3, 1.00, 70, 0.00, 0, 0, 0),
+    (6, 1.00, 4, 1.00, 55, 0.00, 0, 1, 1), (2, 1.00, 3, 1.00, 18, 0.00, 0, 1, 1), (2, 1.00, 3, 1.00, 70, 0.00, 0, 0, 0),
     (2, 1.00, 2, 1.00, 90, 0.00, 1, 0, 0), (3, 1.00, 1, 1.00, 60, 0.00, 1, 0, 0), (7, 1.00, 50, 0.00, 75, 0.00, 1, 0, 0),
     (5, 1.00, 30, 0.00, 45, 0.00, 1, 0, 0), (2, 1.00, 6, 0.00, 120, 0.00, 1, 0, 0), (40, 0.60, 20, 0.00, 50, 0.00, 1, 0, 0),
+    # short paragraphs on pages that mark no article
+    (1, 0.00, 40, 0.00, 30, 0.00, 0, 0, 1), (2, 0.00, 25, 0.00, 0, 0.00, 0, 0, 1), (3, 0.00, 1, 0.00, 45, 0.00, 0, 0, 1),
+    (1, 0.00, 60, 0.00, 2, 0.00, 0, 0, 1), (4, 0.00, 0, 0.00, 50, 0.00, 0, 0, 1), (2, 0.00, 90, 0.00, 1, 0.00, 0, 0, 1),
+    (1, 0.00, 2, 0.00, 3, 0.00, 0, 0, 1), (2, 0.00, 3, 0.00, 0, 0.00, 0, 0, 1), (3, 0.00, 0, 0.00, 2, 0.00, 0, 0, 1),
+    (2, 0.00, 70, 0.00, 3, 1.00, 0, 0, 1), (1, 0.00, 35, 0.00, 2, 1.00, 0, 0, 1), (3, 0.00, 4, 1.00, 60, 0.00, 0, 0, 1),
+    # text between links and the end of the page, or other links
+    (30, 0.00, 1, 1.00, 0, 0.00, 0, 0, 1), (12, 0.00, 2, 1.00, 0, 0.00, 0, 0, 1), (70, 0.00, 3, 1.00, 1, 1.00, 0, 0, 1),
+    (15, 0.00, 2, 1.00, 1, 1.00, 0, 0, 1), (400, 0.00, 1, 1.00, 1, 1.00, 0, 0, 1), (11, 0.00, 1, 1.00, 1, 1.00, 0, 0, 1),
+    (30, 0.00, 1, 1.00, 0, 0.00, 0, 1, 1), (5, 0.00, 2, 1.00, 1, 1.00, 0, 1, 1), (2, 0.00, 3, 1.00, 0, 0.00, 0, 1, 1),
+    (1, 0.00, 1, 1.00, 1, 1.00, 0, 1, 1), (4, 0.00, 2, 1.00, 2, 1.00, 0, 0, 0), (7, 0.00, 3, 1.00, 1, 1.00, 0, 0, 0),
     # single linked lines and paragraphs full of links within an article
     (5, 1.00, 30, 0.00, 12, 0.00, 0, 1, 1), (3, 1.00, 8, 0.00, 25, 0.00, 0, 1, 1), (1, 1.00, 70, 0.00, 4, 0.00, 0, 1, 1),
     (9, 0.60, 20, 0.00, 3, 0.00, 0, 1, 1), (6, 1.00, 0, 0.00, 0, 0.00, 0, 1, 1), (45, 0.55, 40, 0.00, 60, 0.10, 0, 1, 1),
@@ -149,6 +163,7 @@ def blocks(page: str, innermost: bool = False) -> list[tuple[str, int, float, in
     """
     out, text, linked = [], [], []
     stack: list[tuple[str, int]] = [("", PLAIN)]  # open elements and what they make of their text
+    opened: Counter[str] = Counter()
     in_link, at = 0, 0
 
     def close_block() -> None:
@@ -181,12 +196,16 @@ def blocks(page: str, innermost: bool = False) -> list[tuple[str, int, float, in
         close_block()
         in_link = 0
         if token["end"]:
-            if any(name == opened for opened, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while opened[name]:
+                inner = stack.pop()[0]
+                opened[inner] -= 1
+                if inner == name:
+                    break
         elif name not in VOID and not token["attributes"].endswith("/"):
             if name in ("p", "li") and stack[-1][0] == name:  # these end where the next begins
                 stack.pop()
+                opened[name] -= 1
+            opened[name] += 1
             stack.append((name, _inside(name, token["attributes"], stack[-1][1], innermost, not out)))
     add(page[at:])
     close_block()

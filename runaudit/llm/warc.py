@@ -1,12 +1,12 @@
 """WARC archives with a two-level capture index.
 
-Archives hold one record per capture, in the order of their keys: the host's
-parts reversed, then path and query, so that the captures of a site lie
-together. A payload that another capture already has is stored once; the other
-records revisit it. The index has two levels: compressed blocks of sorted index
+Archives hold one record per capture, written where the page was read. A payload
+that another capture already has is stored once; the other records revisit it.
+Only the index is sorted, by a key with the host's parts reversed, so that the
+captures of a site lie together. It has two levels: compressed blocks of index
 lines, and a sparse directory with the first and last key of each block. A look-up
 picks blocks by the directory, searches the lines of a block by bisection, and
-then reads just the byte range of each record.
+then reads just the byte range of each record, file by file.
 
 All files lie in the folder that the caller names. NULL pages have an empty
 payload; NULL urls have the empty key.
@@ -19,23 +19,24 @@ import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from io import BytesIO
 from urllib.parse import quote, urlsplit
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from runaudit.llm.common import in_tasks
 from runaudit.sources.store import write_part
 
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_SHARED = 100
 BLOCK_LINES = 3_000
-#: Archives are read whole when indexed, so a file holds at most this many records.
+#: Bytes of records that a task holds while reading.
+BATCH_BYTES = 4_000_000
+#: Records of an archive file. Files are read as streams, so their size is no matter of memory.
 FILE_RECORDS = 2_000
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD = "page_id string, url string, record_type string, refers_to string, payload_bytes long, " \
          "payload_digest string, payload binary"
@@ -53,14 +54,9 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + rest if host else text
 
 
-@F.pandas_udf(T.StringType())
-def _keys(urls: pd.Series) -> pd.Series:
-    return urls.map(url_key)
-
-
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url",
                    html: str = "html", date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one record per row of ``pages`` as WARC files into ``folder``, sorted by url key.
+    """Write one record per row of ``pages`` as WARC files into ``folder``.
 
     The capture with the smallest id among equal payloads holds it. Spark's own
     text writer stores the records, so any file system will do and the output
@@ -78,43 +74,55 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("again"), "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce("id", F.lit("")), F.lit(f">\r\nWARC-Date: {date}"),
         F.lit("\r\nWARC-Target-URI: "), address, F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
-        F.when(F.col("again"), F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">")))
+        F.when(F.col("again"), F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"),
+                                         F.lit(f">\r\nWARC-Profile: {PROFILE}")))
         .otherwise(""),
         F.lit("\r\nPayload-Length: "), F.col("size").cast("string"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block)
-    keyed = rows.select(_keys("url").alias("key"), "id", record.alias("value"))
-    keyed.repartitionByRange("key", "id").sortWithinPartitions("key", "id").select("value") \
-        .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+
+
+def _open(uri: str):
+    if uri.startswith("file:") or "://" not in uri:
+        return open(re.sub(r"^file:/*", "/", uri), "rb")
+    # Spark's names of the S3 connector; pyarrow knows only the service's own
+    system, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return system.open_input_file(path)
 
 
-def _headers(data: memoryview, at: int) -> tuple[dict[str, str], int]:
-    end = bytes(data[at:at + 65536]).find(b"\r\n\r\n")
-    if end < 0:
-        end = bytes(data[at:]).find(b"\r\n\r\n")
-    lines = bytes(data[at:at + end]).decode().split("\r\n")
-    return dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines[1:]), at + end + 4
+def _headers(file) -> tuple[dict[str, str], int]:
+    """A record's named fields and their size in bytes; none at the end of the file. Reads on from where the file stands."""
+    data = b""
+    while (end := data.find(b"\r\n\r\n")) < 0:
+        more = file.read(max(1_024, len(data)))
+        if not more:
+            return {}, 0
+        data += more
+    lines = data[:end].decode().split("\r\n")
+    return dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines[1:]), end + 4
 
 
 def write_index(archives: str, folder: str, spark) -> DataFrame:
     """Index the archives of a folder: sorted, compressed blocks and their first and last keys."""
-    def scan():
-        def lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = []
-            for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                data, at = memoryview(content.as_buffer()), 0
-                while at < len(data):
-                    head, body = _headers(data, at)
-                    end = body + int(head["Content-Length"])
-                    found.append((f"{url_key(head['WARC-Target-URI'])} {head['WARC-Record-ID'][10:-1]}", path, at, end - at))
-                    at = end + 4
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)] if found else
-                                              [pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), pa.int64())],
-                                              ["key", "file", "offset", "length"])
-        return lines
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archives).select("path", "content")
-    entries = in_tasks(files, scan, "key string, file string, offset long, length long")
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch.column(0).to_pylist()):
+            found, at = [], 0
+            with _open(path) as file:
+                while True:
+                    file.seek(at)
+                    head, size = _headers(file)
+                    if not head:
+                        break
+                    length = size + int(head["Content-Length"])
+                    found.append({"key": f"{url_key(head['WARC-Target-URI'])} {head['WARC-Record-ID'][10:-1]}",
+                                  "file": path, "offset": at, "length": length})
+                    at += length + 4
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    schema = pa.schema([("key", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archives).select("path")
+    entries = write_part(files.mapInArrow(scan, "key string, file string, offset long, length long"), "captures")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,21 +133,13 @@ def write_index(archives: str, folder: str, spark) -> DataFrame:
                     "first_key": [part["key"][0]], "last_key": [part["key"][-1]], "lines": [len(part["key"])],
                     "block": [zlib.compress(text.encode())]})
 
-    write_part_of = entries.repartitionByRange("key").sortWithinPartitions("key") \
-        .mapInArrow(compress, "first_key string, last_key string, lines long, block binary")
-    write_part_of.write.parquet(folder)
+    entries.repartitionByRange("key").sortWithinPartitions("key") \
+        .mapInArrow(compress, "first_key string, last_key string, lines long, block binary").write.parquet(folder)
     return spark.read.parquet(folder)
 
 
-def _open(uri: str):
-    if uri.startswith("file:") or "://" not in uri:
-        return open(re.sub(r"^file:/*", "/", uri), "rb")
-    system, path = pyarrow.fs.FileSystem.from_uri(uri)
-    return system.open_input_file(path)
-
-
 def _record(data: bytes) -> dict:
-    head, body = _headers(memoryview(data), 0)
+    head, body = _headers(BytesIO(data))
     payload = data[body:].partition(b"\r\n\r\n")[2] if head["WARC-Type"] == "response" else None
     if payload is not None and hashlib.sha256(payload).hexdigest() != head["WARC-Payload-Digest"][7:]:
         raise ValueError(f"payload of {head['WARC-Record-ID']} does not match its digest")
@@ -165,27 +165,35 @@ def read_records(index: DataFrame, urls: list[str] | None = None, payload: bool
                         ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("payload", pa.binary())])
 
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.column(0).to_pylist()):
+            lines = zlib.decompress(block).decode().split("\n")
+            if wanted is not None:
+                lines = [x for key in wanted for x in lines[bisect_left(lines, key):bisect_left(lines, key + "\U0010ffff")]]
+            places = [line.rsplit("\t", 3)[1:] for line in lines]
+            yield pa.RecordBatch.from_pydict({"file": [p[0] for p in places], "offset": [int(p[1]) for p in places],
+                                              "length": [int(p[2]) for p in places]}, place)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, file = None, None
-        for batch in batches:
-            for block in batch.column(0).to_pylist():
-                lines = zlib.decompress(block).decode().split("\n")
-                if wanted is not None:
-                    lines = [x for key in wanted for x in lines[bisect_left(lines, key):bisect_left(lines, key + "\U0010ffff")]]
-                for at in range(0, len(lines), 250):
-                    rows = []
-                    for line in lines[at:at + 250]:
-                        _, name, offset, length = line.rsplit("\t", 3)
-                        if name != path:
-                            if file:
-                                file.close()
-                            path, file = name, _open(name)
-                        file.seek(int(offset))
-                        rows.append(_record(file.read(int(length))))
-                        if not payload:
-                            rows[-1]["payload"] = None
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+        path, file, rows, held = None, None, [], 0
+        for name, offset, length in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)):
+            if name != path:
+                if file:
+                    file.close()
+                path, file = name, _open(name)
+            file.seek(offset)
+            rows.append(_record(file.read(length)))
+            if not payload:
+                rows[-1]["payload"] = None
+            held += length if payload else 500
+            if held > BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
         if file:
             file.close()
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return index.select("block").mapInArrow(read, RECORD)
+    place = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # the lines are few bytes, what they lead to is not
+    return index.select("block").mapInArrow(locate, "file string, offset long, length long") \
+        .repartition(tasks, "file").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)

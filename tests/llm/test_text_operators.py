@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -223,7 +224,8 @@ def test_paragraphs_before_links_are_kept(words, around):
     want = " ".join(["Title", *["first"] * 30, last])
     for after in (f"<footer>{links}</footer>", f"<nav>{links}</nav>", f"<div class='related'>{links}</div>", f"<div>{links}</div>"):
         assert html_text.main_text(around.format(text) + after) == want
-        assert html_text.main_text(around.format(text + after)) == want
+        inside = html_text.main_text(around.format(text + after))  # an unmarked list belongs to the article that holds it
+        assert inside == (f"{want} Another page One more" if after == f"<div>{links}</div>" else want)
     listed = html_text.main_text(around.format(f"{text}{links}<p>{last}</p>"))
     assert listed.startswith(want) and listed.endswith(last) and listed.count(last) >= 2
 
@@ -256,6 +258,28 @@ def test_furniture_with_articles_of_its_own_is_dropped():
         assert html_text.main_text(article + other.format("other " * 40)) == " ".join(["text"] * 30)
 
 
+def test_linked_sources_of_an_article_are_kept():
+    sources = "".join(f"<li><a href='/{k}'>Source number {k}</a></li>" for k in range(5))
+    menu = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>"
+    page = f"<body>{menu}<article><p>{'text ' * 40}</p><ul>{sources}</ul></article><footer><a href='/i'>Imprint</a></footer></body>"
+    assert html_text.main_text(page) == " ".join(["text"] * 40 + [f"Source number {k}" for k in range(5)])
+
+
+def test_short_paragraphs_on_plain_pages_are_kept():
+    page = f"<body><div><a href='/'>Home</a></div><div><a href='/n'>News</a></div><p>{'text ' * 40}</p><p>Yes.</p>" \
+           f"<p>{'more ' * 30}</p><p>The end.</p></body>"
+    assert html_text.main_text(page) == " ".join(["text"] * 40 + ["Yes."] + ["more"] * 30 + ["The end."])
+    assert html_text.main_text("<p>One.</p><p>Two.</p><p>Three.</p>") == "One. Two. Three."
+    assert html_text.main_text("<p>Hello there</p>") == "Hello there"
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a b="', "<a b='x\" ", "<div>", "</p>", "<div></p>", "<script ", "<!--", "= ", "<", "&", "class= "])
+def test_broken_pages_take_linear_time(part):
+    start = time.perf_counter()
+    html_text.main_text(f"<p>{part * (1_000_000 // len(part))}\"")
+    assert time.perf_counter() - start < 20
+
+
 def test_forms_around_a_page_without_an_article():
     page = f"<body><form id='form1'><nav><a href='/'>Home</a></nav><div><p>{'text ' * 30}</p></div></form></body>"
     assert html_text.main_text(page) == " ".join(["text"] * 30)
