@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runaudit.functions import scoring
 from runaudit.functions.text import sha256_hex
+from runaudit.operators.quality import MAX_FRESHNESS_DAYS, METRIC_KEYS, MIN_COMPLETENESS
 
 ACTIVE_VERSION = "1.1.0"
 
@@ -27,16 +29,21 @@ def normalize_newlines(text: Column) -> Column:
                             T.StructField("instructions", T.ArrayType(T.StringType()))]))
 def _read_policy(texts: pd.Series) -> pd.DataFrame:
     """Version and semantic instructions of each YAML text; every scalar stays text, so 1.10 is not 1.1."""
+    def field(node: yaml.Node | None, name: str) -> yaml.Node | None:
+        return dict((k.value, v) for k, v in node.value if isinstance(k, yaml.ScalarNode)).get(name) \
+            if isinstance(node, yaml.MappingNode) else None
+
     def read(text: str | None) -> tuple[str | None, list[str]]:
+        text = text or ""
         try:
-            data = yaml.load(text or "", yaml.BaseLoader)
+            data = yaml.compose(text, yaml.BaseLoader)
         except yaml.YAMLError:
             data = None
-        data = data if isinstance(data, dict) else {}
-        rules = data["semantics"].get("instructions") if isinstance(data.get("semantics"), dict) else None
-        version = data.get("version")
-        return (version if isinstance(version, str) and version else None,
-                [r for r in rules if isinstance(r, str)] if isinstance(rules, list) else [])
+        version, rules = field(data, "version"), field(field(data, "semantics"), "instructions")
+        # a rule with a colon reads as a mapping: what its author wrote is the rule
+        return (version.value or None if isinstance(version, yaml.ScalarNode) else None,
+                [r.value if isinstance(r, yaml.ScalarNode) else text[r.start_mark.index:r.end_mark.index].strip()
+                 for r in rules.value] if isinstance(rules, yaml.SequenceNode) else [])
 
     return pd.DataFrame([read(t) for t in texts], columns=["version", "instructions"])
 
@@ -59,7 +66,7 @@ def policy_versions(policy_files: DataFrame, active_version: str = ACTIVE_VERSIO
     snap = normalize_newlines(F.col("policy_text"))
     base = policy_files.select("policy_path", snap.alias("policy_snapshot"), "modified_at") \
         .withColumn("_policy", _read_policy("policy_snapshot"))
-    scoring = _section(F.col("policy_snapshot"), "scoring")
+    scoring, data_quality = (_section(F.col("policy_snapshot"), key) for key in ("scoring", "data_quality"))
     out = base.select(
         "policy_path",
         F.col("_policy.version").alias("policy_version"),
@@ -72,6 +79,8 @@ def policy_versions(policy_files: DataFrame, active_version: str = ACTIVE_VERSIO
         _number_under(scoring, "critical").alias("bound_critical"),
         _number_under(scoring, "high").alias("bound_high"),
         _number_under(scoring, "medium").alias("bound_medium"),
+        _number_under(data_quality, "minimum_completeness_ratio").alias("min_completeness"),
+        _number_under(data_quality, "maximum_freshness_days").alias("max_freshness_days"),
         F.col("modified_at").alias("created_at"),
     )
     return out.select("*", F.size("semantic_instructions").alias("semantic_rules"),
@@ -121,6 +130,49 @@ def route_policies(watched: DataFrame, versions: DataFrame, active_version: str
                          (~found).alias("fallback"))
 
 
+def policy_impact(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each run's score, severity and verdict under the limits of every policy version, beside its current ones.
+
+    ``facts`` has the wide metrics and ``semantic_failed``. Runs that lie
+    between the same limits of all policies get the same scores, so they are one
+    class: the sorted limits cut each metric into intervals, the classes are
+    scored under every policy, and each run looks its class up. A limit that a
+    policy lacks is the current one.
+    """
+    current = F.struct(F.lit(MIN_COMPLETENESS).alias("completeness"), F.lit(MAX_FRESHNESS_DAYS).alias("freshness"),
+                       *[F.lit(b).alias(n) for b, n in zip(scoring.DEFAULT_BOUNDS, ("critical", "high", "medium"), strict=True)])
+    named = {"completeness": "min_completeness", "freshness": "max_freshness_days", "critical": "bound_critical",
+             "high": "bound_high", "medium": "bound_medium"}
+    policies = canonical_versions(versions).select(
+        "policy_version", *[F.coalesce(F.col(column), current[name]).alias(name) for name, column in named.items()])
+    # one row, as large as the list of versions
+    limits = policies.agg(F.collect_list(F.struct(*policies.columns)).alias("policies")).select(
+        "policies", F.array_sort(F.array_distinct(F.concat(F.col("policies.completeness"), F.array(current["completeness"])))).alias("low"),
+        F.array_sort(F.array_distinct(F.concat(F.col("policies.freshness"), F.array(current["freshness"])))).alias("high"), F.lit(1).alias("all"))
+    others = sum((~F.col(f"{k}_passed")).cast("int") for k in METRIC_KEYS if k not in ("completeness", "freshness_days"))
+    # how many limits a metric meets: the interval it lies in
+    classes = ["complete", "fresh", "others", "semantic_failed", "run_failed"]
+    runs = facts.withColumn("all", F.lit(1)).join(F.broadcast(limits), "all").select(
+        "source_run_id", F.size(F.filter("low", lambda x: F.col("completeness") >= x)).alias("complete"),
+        F.size(F.filter("high", lambda x: F.col("freshness_days") <= x)).alias("fresh"), others.alias("others"), "semantic_failed",
+        (F.col("result_state") != "SUCCESS").alias("run_failed"))
+
+    def scored(limit):
+        passed = F.col("complete") > F.array_position("low", limit["completeness"]) - 1, \
+            F.col("fresh") > F.size("high") - F.array_position("high", limit["freshness"])
+        failed = sum((~p).cast("int") for p in passed) + F.col("others") + F.col("semantic_failed").cast("int")
+        score = scoring.risk_score(failed, F.col("semantic_failed"), F.col("run_failed"))
+        return F.struct(score.alias("score"), scoring.severity(score, (limit["critical"], limit["high"], limit["medium"])).alias("severity"),
+                        scoring.verdict(score).alias("verdict"))
+
+    scores = runs.select(*classes).distinct().withColumn("all", F.lit(1)).join(F.broadcast(limits), "all") \
+        .select(*classes, "low", "high", F.explode("policies").alias("policy")) \
+        .select(*classes, "policy.policy_version", scored(F.col("policy")).alias("new"), scored(current).alias("now"))
+    return runs.join(scores, classes).select(
+        "source_run_id", "policy_version", "new.*", *[F.col(f"now.{c}").alias(f"current_{c}") for c in ("score", "severity", "verdict")],
+        ((F.col("new.severity") != F.col("now.severity")) | (F.col("new.verdict") != F.col("now.verdict"))).alias("changed"))
+
+
 def policy_drift(reports: DataFrame, routes: DataFrame, versions: DataFrame,
                  active_version: str = ACTIVE_VERSION) -> DataFrame:
     """Where the policy a report used differs from the one now routed to its job."""

@@ -230,7 +230,7 @@ def search_jobs(jobs: DataFrame, watched: DataFrame, term: str = "ltv", limit: i
 
 def registry_status(watched: DataFrame, jobs: DataFrame, cursors: DataFrame) -> DataFrame:
     """Each watched job with its cursor, access readiness and refreshed name, in display order."""
-    visible = jobs.select("job_id", display_job_name(F.col("job_id"), F.col("job_name")).alias("_vname"),
+    visible = jobs.select("job_id", display_job_name(F.col("job_id"), F.col("job_name"), empty_as_missing=True).alias("_vname"),
                           F.lit(True).alias("_visible"))
     cur = cursors.select("job_id", "last_run_id", "last_checked_at", F.col("status").alias("watcher_status"))
     joined = watched.join(visible, "job_id", "left").join(cur, "job_id", "left")

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.operators import chat, model, policy, quality, registry, reports, review, runs, usage, watch
+from runaudit.operators import chat, model, policy, quality, registry, remediation, reports, review, runs, usage, watch
 from runaudit.plans.analysis import DEFAULT_NOW, Analysis, ts
 from runaudit.session import store_root
 from runaudit.sources.store import TableStore, write_part
@@ -231,19 +231,22 @@ def judge_prompts(spark, folder):
     return _analysis(spark, folder).prompts
 
 
-def judge_runs(spark, folder, client_factory=model.OfflineJudge, now=DEFAULT_NOW, partitions: int = 4):
+def judge_runs(spark, folder, client_factory, now=DEFAULT_NOW, partitions: int | None = None):
     """Call the judging model once per audited run whose prompt has no stored reply.
 
-    New replies are stored under their run and prompt hash before they are
+    ``client_factory`` makes the model's client (see ``operators.model``). New
+    replies are stored under their run and prompt hash before they are
     returned, so neither a second action nor a rerun calls the model again.
     Returns the stored replies to the current prompts.
     """
-    a = _analysis(spark, folder, now)
-    store = store_for(spark, folder)
+    return _judge(store_for(spark, folder), _analysis(spark, folder, now), client_factory, partitions)
+
+
+def _judge(store: TableStore, a: Analysis, client_factory, partitions: int | None = None) -> DataFrame:
     keys = ["source_run_id", "prompt_hash"]
     prompts = materialize(review.prompt_text(a.prompts))
     known = store.read("model_replies")
-    new = materialize(model.judge_runs(prompts, client_factory, ts(now), partitions=partitions,
+    new = materialize(model.judge_runs(prompts, client_factory, ts(a.now), partitions=partitions,
                                        stored=known.select(*keys).union(a.t.model_replies.select(*keys))))
     store.insert_if_absent("model_replies", new, keys)
     asked = prompts.select("source_run_id", F.sha2("prompt", 256).alias("prompt_hash"))
@@ -251,6 +254,32 @@ def judge_runs(spark, folder, client_factory=model.OfflineJudge, now=DEFAULT_NOW
     return stored.join(asked, keys, "left_semi").select(*stored.columns)
 
 
+def _fixed_sources(a: Analysis) -> DataFrame:
+    """The notebooks that the accepted diff of each run fixes."""
+    accepted = a.diffs.join(a.validated.where("accepted").select("source_run_id"), "source_run_id", "left_semi")
+    texts = review.capture_sources(a.tasks.select("source_path").distinct().withColumns(
+        {"source_run_id": F.lit(0), "task_key": F.lit("")}), a.t.source_files, a.now_col).select("source_path", "source_text")
+    return remediation.fixed_sources(accepted, a.tasks, texts)
+
+
+def remediation_queue(spark, folder):
+    """Worklist for source owners: each notebook with a verified fix, the runs and jobs it affects, and
+    the newest proposed diff."""
+    a = _analysis(spark, folder)
+    runs_ = a.audited.select("source_run_id", "job_id", "end_time") \
+        .join(a.gate.select("source_run_id", "semantic_failed"), "source_run_id") \
+        .join(a.validated.where("accepted").select("source_run_id", "suggested_diff"), "source_run_id")
+    return remediation.remediation_queue(_fixed_sources(a), runs_)
+
+
+def patch_sources(spark, folder):
+    """The corrected text of every notebook with a verified fix, or the part of the diff that does not
+    fit. Stored sources stay as they are."""
+    a = _analysis(spark, folder)
+    whole = a.t.source_files.where("content IS NOT NULL").select("source_path", review.decode_source(F.col("content")).alias("source_text"))
+    return remediation.patch_sources(_fixed_sources(a), a.diffs, whole)
+
+
 # --- policies ---------------------------------------------------------------
 
 def policy_versions(spark, folder, active_version: str = policy.ACTIVE_VERSION):
@@ -267,6 +296,13 @@ def route_policies(spark, folder):
     return policy.route_policies(t.watched_jobs, policy.policy_versions(t.policy_files))
 
 
+def policy_impact(spark, folder):
+    """Every audited run scored under the limits of each policy version, and whether its severity or
+    verdict would change."""
+    a = _analysis(spark, folder)
+    return policy.policy_impact(a.wide.join(a.gate.select("source_run_id", "semantic_failed"), "source_run_id"), a.versions)
+
+
 def policy_drift(spark, folder):
     """Where the policy a report used differs from the policy now routed to its job, line by line."""
     a = _analysis(spark, folder)
@@ -386,17 +422,17 @@ def enqueue_requests(spark, folder, cursor_time: str = CURSOR_TIME, now=DEFAULT_
     return rows
 
 
-def advance_cursors(spark, folder, now=DEFAULT_NOW):
-    """Move every active job's cursor and upsert it into the watcher state.
+def _store_cursors(store: TableStore, cursors: DataFrame) -> None:
+    """Store each job's cursor unless the stored one is further on: a stored cursor never moves back."""
+    stored = store.read("watcher_state")
+    store.overwrite("watcher_state", watch.furthest_cursors(stored.unionByName(cursors.select(*stored.columns))))
 
-    A stored cursor is never moved back: the new cursor is the greater of the
-    stored one and the greatest run seen by ``now``.
-    """
+
+def advance_cursors(spark, folder, now=DEFAULT_NOW):
+    """Each active job's cursor: the greatest run seen by ``now``. Also moves the stored cursors, never back."""
     a = _analysis(spark, folder)
-    store = store_for(spark, folder)
-    prior = store.read("watcher_state") if store.exists("watcher_state") else None
-    rows = materialize(watch.advance_cursors(a.runs, a.t.watched_jobs, ts(now), prior))
-    store.upsert("watcher_state", rows, ["job_id"])
+    rows = materialize(watch.advance_cursors(a.runs, a.t.watched_jobs, ts(now), seen_until=ts(now)))
+    _store_cursors(store_for(spark, folder), rows)
     return rows
 
 
@@ -415,8 +451,11 @@ def watcher_tick(spark, folder, now=DEFAULT_NOW, default_locale: str = "ko", car
     after a stop without enqueuing a run twice. Either way, a stored request
     never returns to an earlier state.
     """
-    a = _analysis(spark, folder)
-    store = store_for(spark, folder)
+    return _tick(store_for(spark, folder), _analysis(spark, folder), now, default_locale, carry_state)[1]
+
+
+def _tick(store: TableStore, a: Analysis, now, default_locale: str, carry_state: bool) -> tuple[DataFrame, DataFrame]:
+    """Run a tick and store its tables; the requests before and after it."""
     requests, prior = a.t.analysis_requests, None
     if carry_state and store.exists("analysis_requests"):
         requests = store.read("analysis_requests")
@@ -425,10 +464,10 @@ def watcher_tick(spark, folder, now=DEFAULT_NOW, default_locale: str = "ko", car
     next_requests, next_cursors = watch.watcher_tick(requests, a.runs, a.t.watched_jobs, ts(now),
                                                      default_locale, prior)
     written = materialize(next_requests)
-    store.overwrite("analysis_requests", watch.furthest_requests(
-        store.read("analysis_requests").unionByName(written.select(*store.read("analysis_requests").columns))))
-    store.upsert("watcher_state", next_cursors, ["job_id"])
-    return written
+    stored = store.read("analysis_requests")
+    store.overwrite("analysis_requests", watch.furthest_requests(stored.unionByName(written.select(*stored.columns))))
+    _store_cursors(store, next_cursors)
+    return requests, written
 
 
 def watcher_catch_up(spark, folder):
@@ -500,7 +539,7 @@ def registry_status(spark, folder, now=DEFAULT_NOW):
     """The registry page: each watched job with its cursor, access readiness and refreshed name, in
     display order."""
     a = _analysis(spark, folder)
-    cursors = watch.advance_cursors(a.runs, a.t.watched_jobs, ts(now))
+    cursors = watch.advance_cursors(a.runs, a.t.watched_jobs, ts(now), seen_until=ts(now))
     return registry.registry_status(a.t.watched_jobs, a.t.jobs, cursors)
 
 
@@ -567,14 +606,47 @@ def analyze_requests(spark, folder, now=DEFAULT_NOW, endpoint: str = reports.DEF
     (replaced per run), the model call log (each call once), reports (upsert),
     and only then the requests, marked COMPLETED.
     """
-    a = Analysis(InputTables(spark, folder), now=now, endpoint=endpoint)
     store = store_for(spark, folder)
+    a = Analysis(InputTables(spark, folder), now=now, endpoint=endpoint)
+    _add_requests(store, a.t.analysis_requests)
+    return _store_analysis(store, a)
+
+
+def _store_analysis(store: TableStore, a: Analysis) -> DataFrame:
+    """Write all that the analysis of ``a``'s requests yields, and complete them last; returns their reports."""
     keys = a.audited.select("source_run_id")
     store.replace_by_key("source_snapshots", a.snapshots, keys, ["source_run_id"])
     store.replace_by_key("quality_metrics", a.metrics, keys, ["source_run_id"])
     store.insert_if_absent("llm_invocations", a.invocations, ["source_run_id", "invoked_at"])
     written = store.upsert("run_reports", materialize(a.reports), ["source_run_id"])
-    _add_requests(store, a.t.analysis_requests)
-    done = keys.select("source_run_id", F.lit("COMPLETED").alias("status"), ts(now).alias("updated_at"))
+    done = keys.select("source_run_id", F.lit("COMPLETED").alias("status"), a.now_col.alias("updated_at"))
     store.update_by_key("analysis_requests", done, ["source_run_id"], ["status", "updated_at"])
     return _rows_of(written, keys)
+
+
+def audit_cycle(spark, folder, now=DEFAULT_NOW, default_locale: str = "ko", carry_state: bool = False,
+                client_factory=None, endpoint: str = reports.DEFAULT_ENDPOINT):
+    """One cycle of the service: a watcher tick, then the analysis of every request that waits after it.
+
+    Requests whose run is not listed yet go on waiting. A run is judged by its
+    stored reply; one without a reply is judged by ``client_factory``'s model,
+    or counts as not judged when there is none. With ``carry_state`` the cycle
+    goes on from the tables that the one before it left, complete or stopped:
+    every write replaces rows by key or adds absent ones, and requests are
+    completed last, so what a stopped cycle did not finish is simply done again.
+    """
+    store = store_for(spark, folder)
+    a = _analysis(spark, folder, now)
+    before, after = _tick(store, a, now, default_locale, carry_state)
+    waiting = materialize(watch.requests_in_state(after, "PENDING").join(
+        before.select("source_run_id", F.lit(False).alias("new")), "source_run_id", "left")
+        .withColumn("new_request", F.coalesce("new", F.lit(True))).drop("new"))
+    tables = {"analysis_requests": waiting.drop("new_request")}
+    if client_factory is not None:
+        judged = a.t.model_replies.select("source_run_id")
+        unjudged = tables["analysis_requests"].join(judged, "source_run_id", "left_anti")
+        replies = _judge(store, Analysis(InputTables(spark, folder, {"analysis_requests": unjudged}), now=now), client_factory)
+        tables["model_replies"] = a.t.model_replies.unionByName(replies)
+    reports_ = _store_analysis(store, Analysis(InputTables(spark, folder, tables), now=now, endpoint=endpoint))
+    return reports_.join(waiting.select("source_run_id", "new_request"), "source_run_id").select(
+        "source_run_id", "source_job_id", "scenario", "report_locale", "new_request", "verdict", "severity", "score", "suggested_diff")
