@@ -57,16 +57,16 @@ def chat_prompts(questions: DataFrame, history: DataFrame, reports: DataFrame) -
 
 def answer_prompts(prompts: DataFrame, history: DataFrame, detail: DataFrame) -> DataFrame:
     """Prompt text for every valid question: that run's report, metrics,
-    visible evidence and diff, the prior turns and the question. Source
-    snapshots are never included."""
+    visible evidence, diff and policy text, the prior turns and the question.
+    Source snapshots are never included."""
     turns = history.groupBy("conv_id").agg(F.sort_array(F.collect_list(
         F.struct("turn", "role", "content"))).alias("history"))
     ok = prompts.filter(F.col("reject_reason").isNull())
     joined = ok.join(turns, "conv_id", "left").join(detail, "source_run_id", "left")
     body = F.to_json(F.struct(
         F.col("answer_language"),
-        F.struct("verdict", "severity", "score", "policy_version", "policy_hash", "metrics", "evidence",
-                 "suggested_diff").alias("report"),
+        F.struct("source_run_id", "source_job_id", "scenario", "summary", "verdict", "severity", "score", "policy_version",
+                 "policy_hash", "policy_snapshot", "metrics", "evidence", "suggested_diff").alias("report"),
         F.coalesce("history", F.array()).alias("history"),
         F.col("question")))
     instruction = F.concat(F.lit("Answer in "), F.col("answer_language"),

@@ -13,7 +13,6 @@ error and never fails the job.
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Iterator
 
@@ -47,69 +46,41 @@ def _call_partition(client_factory: Callable, max_tokens: int, empty_is_error: b
     return run
 
 
-def call_model(prompts: DataFrame, client_factory: Callable, max_tokens: int, partitions: int = 4,
+def call_model(prompts: DataFrame, client_factory: Callable, max_tokens: int, partitions: int | None = None,
                empty_is_error: bool = False) -> DataFrame:
-    """One call per row of ``prompts`` (columns ``key`` and ``prompt``)."""
+    """One call per row of ``prompts`` (columns ``key`` and ``prompt``), in as many tasks as a shuffle has by default."""
     hashed = prompts.select("key", "prompt", F.sha2("prompt", 256).alias("prompt_hash"))
-    return hashed.repartition(partitions).mapInPandas(
+    tasks = partitions or int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hashed.repartition(tasks).mapInPandas(
         _call_partition(client_factory, max_tokens, empty_is_error), CALL_SCHEMA)
 
 
+def _unanswered(prompts: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+    """Prompts without a stored reply to the same key and text."""
+    if stored is None:
+        return prompts
+    done = stored.select(F.col(key).alias("key"), "prompt_hash")
+    return prompts.withColumn("prompt_hash", F.sha2("prompt", 256)).join(done, ["key", "prompt_hash"], "left_anti").drop("prompt_hash")
+
+
 def judge_runs(prompts: DataFrame, client_factory: Callable, now, max_tokens: int = 1600,
-               partitions: int = 4, stored: DataFrame | None = None) -> DataFrame:
+               partitions: int | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Send each run's judging prompt once; returns rows shaped like ``model_replies``.
 
     ``prompts`` has ``source_run_id`` and ``prompt`` (text). Runs whose
     current prompt already has a stored reply (same run and prompt hash) are
     not called again.
     """
-    todo = prompts.select(F.col("source_run_id").alias("key"), "prompt")
-    if stored is not None:
-        done = stored.select(F.col("source_run_id").alias("key"), "prompt_hash")
-        todo = (todo.withColumn("prompt_hash", F.sha2("prompt", 256))
-                .join(done, ["key", "prompt_hash"], "left_anti").drop("prompt_hash"))
+    todo = _unanswered(prompts.select(F.col("source_run_id").alias("key"), "prompt"), stored, "source_run_id")
     calls = call_model(todo, client_factory, max_tokens, partitions)
     return calls.select(F.col("key").alias("source_run_id"), "prompt_hash", "reply", "latency_ms", "error",
                         now.alias("replied_at"))
 
 
 def answer_questions(prompts: DataFrame, client_factory: Callable, now, max_tokens: int = 700,
-                     partitions: int = 4) -> DataFrame:
-    """One call per valid chat question; an empty answer is an error."""
-    todo = prompts.select(F.col("conv_id").alias("key"), "prompt")
+                     partitions: int | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """One call per valid chat question without a stored answer to the same prompt; an empty answer is an error."""
+    todo = _unanswered(prompts.select(F.col("conv_id").alias("key"), "prompt"), stored, "conv_id")
     calls = call_model(todo, client_factory, max_tokens, partitions, empty_is_error=True)
-    return calls.select(F.col("key").alias("conv_id"), F.col("reply").alias("answer"), "latency_ms", "error",
+    return calls.select(F.col("key").alias("conv_id"), "prompt_hash", F.col("reply").alias("answer"), "latency_ms", "error",
                         now.alias("answered_at"))
-
-
-class OfflineJudge:
-    """Deterministic stand-in for a judging model where no model is reachable.
-
-    It reads the sources in the prompt and reports a violation when one of
-    them aggregates absolute values, the sign-dropping pattern the policy
-    forbids. It exercises the jobs around the model, not the quality of a model.
-    """
-
-    def complete(self, prompt: str, max_tokens: int) -> str:
-        data = json.loads(prompt[prompt.index("{"):])
-        sources = data.get("task_sources") or []
-        if not sources:
-            return ("<SEMANTIC_VERDICT>UNKNOWN</SEMANTIC_VERDICT>\n"
-                    "<SEMANTIC_FINDING>No source was captured.</SEMANTIC_FINDING>\n<DIFF></DIFF>")
-        hits = [s for s in sources if "abs(" in (s.get("source") or "").lower()]
-        if hits:
-            return ("<SEMANTIC_VERDICT>FAIL</SEMANTIC_VERDICT>\n<SEMANTIC_FINDING>"
-                    f"{hits[0].get('path')} aggregates absolute amounts, so refunds raise LTV."
-                    "</SEMANTIC_FINDING>\n<DIFF></DIFF>")
-        return ("<SEMANTIC_VERDICT>PASS</SEMANTIC_VERDICT>\n"
-                "<SEMANTIC_FINDING>The sources keep the sign of amounts.</SEMANTIC_FINDING>\n<DIFF></DIFF>")
-
-
-class OfflineAssistant:
-    """Deterministic stand-in for the chat model: restates the report's verdict."""
-
-    def complete(self, prompt: str, max_tokens: int) -> str:
-        data = json.loads(prompt[prompt.index("{"):])
-        report = data.get("report") or {}
-        return (f"The run's verdict is {report.get('verdict')} with score {report.get('score')} "
-                f"under policy {report.get('policy_version')}.")

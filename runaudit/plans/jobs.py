@@ -41,8 +41,21 @@ def _rows_of(written: DataFrame, runs: DataFrame) -> DataFrame:
     return written.join(runs.select("source_run_id"), "source_run_id", "left_semi").select(*written.columns)
 
 
-def _analysis(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> Analysis:
-    return Analysis(InputTables(spark, folder), now=now)
+def _analysis(spark: SparkSession, folder: str, now=DEFAULT_NOW, only: DataFrame | None = None) -> Analysis:
+    """The analysis of every requested run, or of those among the ``source_run_id`` of ``only``."""
+    tables = InputTables(spark, folder)
+    if only is not None:
+        few = tables.analysis_requests.join(only.select("source_run_id").distinct(), "source_run_id", "left_semi")
+        tables = InputTables(spark, folder, {"analysis_requests": materialize(few)})
+    return Analysis(tables, now=now)
+
+
+def _newest_page(spark: SparkSession, folder: str, limit: int) -> Analysis:
+    """The analysis of the runs on the newest page: all reports are made now, so the greatest run ids are the newest."""
+    t = InputTables(spark, folder)
+    listed = t.analysis_requests.select("source_run_id").join(
+        t.raw_runs.select(F.col("run_id").alias("source_run_id")), "source_run_id", "left_semi")
+    return _analysis(spark, folder, only=listed.orderBy(F.desc("source_run_id")).limit(reports.clamp_limit(limit)))
 
 
 # --- runs -------------------------------------------------------------------
@@ -342,7 +355,7 @@ def localize_reports(spark, folder):
 
 def latest_reports(spark, folder, limit: int = 50):
     """The report list page: newest reports without evidence, diff or policy text."""
-    return reports.latest_reports(_analysis(spark, folder).reports, limit)
+    return reports.latest_reports(_newest_page(spark, folder, limit).reports, limit)
 
 
 def filter_reports(spark, folder, verdicts=("FAIL",), scenarios=None, severities=None, limit: int = 50):
@@ -352,14 +365,14 @@ def filter_reports(spark, folder, verdicts=("FAIL",), scenarios=None, severities
 
 def report_kpis(spark, folder, limit: int = 50):
     """Headline figures over the latest reports: totals by verdict and newest policy version."""
-    return reports.report_kpis(_analysis(spark, folder).reports, limit)
+    return reports.report_kpis(_newest_page(spark, folder, limit).reports, limit)
 
 
 def report_detail(spark, folder, run_ids: list[int] | None = None):
     """Each report with its metrics sorted by key and the evidence users may see."""
-    a = _analysis(spark, folder)
     ids = None if run_ids is None else spark.createDataFrame([(int(i),) for i in run_ids], "source_run_id long")
-    return reports.report_detail(a.reports, a.metrics, a.evidence, ids)
+    a = _analysis(spark, folder, only=ids)
+    return reports.report_detail(a.reports, a.metrics, a.evidence)
 
 
 def visible_evidence(spark, folder):
@@ -565,18 +578,17 @@ def latest_audit(spark, folder, limit: int = 30):
 # --- chat -------------------------------------------------------------------
 
 def _chat_parts(spark, folder):
-    a = _analysis(spark, folder)
-    turns = chat.distinct_turns(a.t.chat_turns)
-    questions = chat.open_questions(turns)
-    history = chat.chat_history(turns, questions)
-    return a, questions, history
+    """The analysis of the runs that open questions are about, the questions, and their history."""
+    turns = chat.distinct_turns(InputTables(spark, folder).chat_turns)
+    questions = materialize(chat.open_questions(turns))
+    return _analysis(spark, folder, only=questions), questions, chat.chat_history(turns, questions)
 
 
 def chat_history(spark, folder):
     """The prior turns sent with each open chat question: the last six, then only user and assistant
     turns."""
-    _, _, history = _chat_parts(spark, folder)
-    return history
+    turns = chat.distinct_turns(InputTables(spark, folder).chat_turns)
+    return chat.chat_history(turns, chat.open_questions(turns))
 
 
 def chat_prompts(spark, folder):
@@ -586,15 +598,22 @@ def chat_prompts(spark, folder):
     return chat.chat_prompts(questions, history, a.reports)
 
 
-def report_chat_answers(spark, folder, client_factory=model.OfflineAssistant, now=DEFAULT_NOW,
-                        partitions: int = 4):
-    """Answer every valid open question with the supplied chat model."""
+def report_chat_answers(spark, folder, client_factory, now=DEFAULT_NOW, partitions: int | None = None):
+    """Answer every valid open question with the model whose client ``client_factory`` makes.
+
+    Answers are stored under their conversation and prompt before they are
+    returned, so neither a second action nor a rerun asks the model again.
+    """
     a, questions, history = _chat_parts(spark, folder)
     prompts = chat.chat_prompts(questions, history, a.reports)
-    detail = reports.report_detail(a.reports, a.metrics, a.evidence)
-    texts = chat.answer_prompts(prompts, history, detail)
-    answers = model.answer_questions(texts, client_factory, ts(now), partitions=partitions)
-    return texts.select("conv_id", "source_run_id").join(answers, "conv_id")
+    detail = reports.report_detail(a.reports, a.metrics, a.evidence).join(
+        a.reports.select("source_run_id", "source_job_id", "scenario", "summary", "policy_snapshot"), "source_run_id")
+    texts = materialize(chat.answer_prompts(prompts, history, detail))
+    store, keys = store_for(spark, folder), ["conv_id", "prompt_hash"]
+    answers = model.answer_questions(texts, client_factory, ts(now), partitions=partitions, stored=store.read("chat_answers"))
+    store.insert_if_absent("chat_answers", materialize(answers.join(texts.select("conv_id", "source_run_id"), "conv_id")), keys)
+    asked = texts.select("conv_id", F.sha2("prompt", 256).alias("prompt_hash"))
+    return store.read("chat_answers").join(asked, keys, "left_semi")
 
 
 # --- the analyzer job -----------------------------------------------------------

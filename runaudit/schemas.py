@@ -77,6 +77,8 @@ STORED = {
                          "captured_at timestamp"),
     "llm_invocations": ("source_run_id long, endpoint string, status string, latency_ms long, "
                         "input_tokens long, output_tokens long, error string, invoked_at timestamp"),
+    "chat_answers": ("conv_id long, source_run_id long, prompt_hash string, answer string, latency_ms long, error string, "
+                     "answered_at timestamp"),
     "watch_audit_log": ("event_id string, seq long, job_id long, action string, actor string, "
                         "details_json string, event_time timestamp"),
     "registry_rejections": "seq long, job_id long, kind string, reject_reason string, event_time timestamp",

@@ -57,6 +57,19 @@ def test_the_model_is_called_once_per_run(spark, sf0001, tmp_path):
         spark.conf.unset("runaudit.store.dir")
 
 
+def test_each_question_is_asked_once(spark, sf0001, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    spark.conf.set("runaudit.store.dir", str(tmp_path / "store"))
+    try:
+        valid = jobs.chat_prompts(spark, sf0001).where("reject_reason IS NULL").count()
+        for _ in range(2):
+            answers = jobs.report_chat_answers(spark, sf0001, client_factory=lambda: Counting(calls))
+            assert answers.count() == answers.where("answer IS NOT NULL").count() == valid == len(list(calls.iterdir())) > 0
+    finally:
+        spark.conf.unset("runaudit.store.dir")
+
+
 def test_call_errors_are_stored_whole(spark):
     class Failing:
         def complete(self, prompt, max_tokens):
