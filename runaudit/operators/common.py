@@ -42,3 +42,20 @@ def key_ranges(df: DataFrame, key: str, order: list[Column], partitions: int | N
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartitionByRange(n, F.col(key), *order).withColumn("_range", F.spark_partition_id())
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], column: str, partitions: int | None = None) -> DataFrame:
+    """Replace ``column`` by its sum up to and with each row, in each key's order.
+
+    Rows are spread over ranges of key and order, so a key with most of all
+    rows fills many tasks; each range adds the sums of the key's earlier ranges.
+    The result is computed once.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = write_part(df.repartitionByRange(n, *keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(*keys, "_range").agg(F.sum(column).alias("_sum")) \
+        .select(*keys, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return write_part(ranged.withColumn(column, F.sum(column).over(within)).join(before, [*keys, "_range"])
+                      .withColumn(column, F.col(column) + F.col("_before")).drop("_range", "_before"), "running-sums")

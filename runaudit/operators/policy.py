@@ -175,22 +175,27 @@ def policy_impact(facts: DataFrame, versions: DataFrame) -> DataFrame:
 
 def policy_drift(reports: DataFrame, routes: DataFrame, versions: DataFrame,
                  active_version: str = ACTIVE_VERSION) -> DataFrame:
-    """Where the policy a report used differs from the one now routed to its job."""
+    """Where the policy a report used differs from the one now routed to its job.
+
+    Thousands of reports share a few pairs of policies, so each pair's lines are compared once.
+    """
     texts = versions.select(F.col("policy_hash").alias("current_policy_hash"),
                             F.col("policy_snapshot").alias("current_snapshot")) \
         .dropDuplicates(["current_policy_hash"])
-    rep = reports.select("source_run_id", "source_job_id", F.col("policy_hash").alias("report_policy_hash"),
-                         F.col("policy_snapshot").alias("report_snapshot"))
+    rep = reports.select("source_run_id", "source_job_id", F.col("policy_hash").alias("report_policy_hash"))
+    old = reports.select(F.col("policy_hash").alias("report_policy_hash"), F.col("policy_snapshot").alias("report_snapshot")) \
+        .dropDuplicates(["report_policy_hash"])
     cur = routes.select(F.col("job_id").alias("source_job_id"), F.col("policy_hash").alias("routed_hash"))
     joined = with_policy(rep.join(cur, "source_job_id", "left"), versions, active_version,
-                         columns=("policy_hash",), label=None).withColumnRenamed("policy_hash", "active_hash")
-    joined = joined.withColumn("current_policy_hash", F.coalesce("routed_hash", "active_hash")) \
-        .join(texts, "current_policy_hash", "left")
-    drifted = ~F.col("report_policy_hash").eqNullSafe(F.col("current_policy_hash"))
-    cur_lines = F.split(F.coalesce("current_snapshot", F.lit("")), "\n")
-    rep_lines = F.split(F.coalesce("report_snapshot", F.lit("")), "\n")
+                         columns=("policy_hash",), label=None) \
+        .select("source_run_id", "report_policy_hash", F.coalesce("routed_hash", "policy_hash").alias("current_policy_hash"))
+    pair = ["report_policy_hash", "current_policy_hash"]
+    lines = {name: F.split(F.coalesce(name, F.lit("")), "\n") for name in ("current_snapshot", "report_snapshot")}
+    changes = joined.select(*pair).distinct().where("report_policy_hash <> current_policy_hash") \
+        .join(texts, "current_policy_hash", "left").join(old, "report_policy_hash", "left") \
+        .select(*pair, F.array_except(lines["current_snapshot"], lines["report_snapshot"]).alias("added"),
+                F.array_except(lines["report_snapshot"], lines["current_snapshot"]).alias("removed"))
     empty = F.array().cast("array<string>")
-    return joined.select("source_run_id", "report_policy_hash", "current_policy_hash", drifted.alias("drifted"),
-                         F.when(drifted, F.array_except(cur_lines, rep_lines)).otherwise(empty).alias("added_lines"),
-                         F.when(drifted, F.array_except(rep_lines, cur_lines)).otherwise(empty)
-                         .alias("removed_lines"))
+    return joined.join(changes, pair, "left").select(
+        "source_run_id", *pair, (~F.col("report_policy_hash").eqNullSafe(F.col("current_policy_hash"))).alias("drifted"),
+        F.coalesce("added", empty).alias("added_lines"), F.coalesce("removed", empty).alias("removed_lines"))

@@ -141,6 +141,13 @@ def quality_scores(wide: DataFrame) -> DataFrame:
             .withColumn("verdict", scoring.verdict(F.col("score"))))
 
 
+def final_scores(facts: DataFrame) -> DataFrame:
+    """Score, severity and verdict of each run as its report has them; ``facts`` adds ``semantic_failed`` to the wide metrics."""
+    failed = failed_checks(facts) + F.col("semantic_failed").cast("long")
+    score = scoring.risk_score(failed, F.col("semantic_failed"), F.col("result_state") != "SUCCESS")
+    return facts.select("source_run_id", score.alias("score"), scoring.severity(score).alias("severity"), scoring.verdict(score).alias("verdict"))
+
+
 def job_quality_summary(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Per job: audited runs by verdict, failed runs, mean score, worst severity."""
     joined = scores.join(runs.select(F.col("run_id").alias("source_run_id"), "job_id", "end_time"),

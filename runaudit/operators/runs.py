@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runaudit.operators.common import running_sum
 from runaudit.sources.store import write_part
 
 EPOCH = "1970-01-01 00:00:00"
@@ -204,6 +205,40 @@ def duration_anomalies(baselines: DataFrame, z: float = 3.5) -> DataFrame:
             .select("run_id", "job_id", "dimension", "value", "median", "mad", "robust_z"))
 
 
+def duration_shifts(runs: DataFrame, min_values: int = 5, significance: float = 0.05) -> DataFrame:
+    """The run from which each job's durations stay at a higher level, per dimension.
+
+    Pettitt's change-point test on successful runs in order of time. A value's
+    weight is the number of greater values less that of smaller ones; up to a
+    split, the weights add up to the pairs across it that rise less those that
+    fall, so one running sum finds the split with the greatest excess.
+    """
+    keys, by_time = ["job_id", "dimension"], ["end_time", "run_id"]
+    values = runs.where("result_state = 'SUCCESS'").select("job_id", "end_time", "run_id", F.inline(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(c).cast("long").alias("value")) for d, c in DIMENSIONS]))).where("value IS NOT NULL")
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("runs")).where(F.col("runs") >= min_values)
+    equal = values.groupBy(*keys, "value").agg(F.count("*").alias("equal"))
+    upto = running_sum(equal.withColumn("upto", F.col("equal")), keys, ["value"], "upto")
+    weighted = values.join(upto, [*keys, "value"]).join(sizes, keys) \
+        .withColumn("excess", F.col("runs") - 2 * F.col("upto") + F.col("equal")).withColumn("place", F.lit(1).cast("long"))
+    placed = running_sum(running_sum(weighted, keys, by_time, "excess"), keys, by_time, "place")
+    # the first of the greatest, where anything rises at all
+    splits = placed.groupBy(*keys).agg(F.max(F.struct("excess", (-F.col("place")).alias("place"))).alias("s")) \
+        .where("s.excess > 0").select(*keys, F.col("s.excess").alias("excess"), (-F.col("s.place")).alias("split"))
+    sided = placed.select(*keys, *by_time, "value", "runs", "place").join(splits, keys).withColumn("after", F.col("place") > F.col("split"))
+    since = sided.where(F.col("place") == F.col("split") + 1).select(
+        *keys, "runs", "excess", "split", F.col("run_id").alias("since_run_id"), F.col("end_time").alias("since_time"))
+    # medians by rank: the middle values of each side, however long it is
+    ranked = running_sum(sided.withColumn("rank", F.lit(1).cast("long")), [*keys, "after"], ["value", "run_id"], "rank")
+    size = F.when(F.col("after"), F.col("runs") - F.col("split")).otherwise(F.col("split"))
+    middle = ranked.where((2 * F.col("rank")).between(size, size + 2)).groupBy(*keys).agg(
+        *[F.avg(F.when(F.col("after") == side, F.col("value"))).alias(name) for side, name in ((False, "median_before"), (True, "median_since"))])
+    n, u = F.col("runs").cast("double"), F.col("excess").cast("double")
+    return since.join(middle, keys).withColumn("p_value", F.exp(-6 * u * u / (n * n * n + n * n))).select(
+        "job_id", "dimension", "runs", "since_run_id", "since_time", "median_before", "median_since", "p_value",
+        (F.col("p_value") < significance).alias("slower"))
+
+
 def rollup_run_timeline(run_periods: DataFrame, raw_runs: DataFrame) -> DataFrame:
     """One row per job and run from its hourly periods; listings fill what the timeline lags behind on.
 

@@ -107,7 +107,7 @@ class Analysis:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return review.match_diff_sources(self.diffs, self.snapshots)
+        return self._shared(review.match_diff_sources(self.diffs, self.snapshots))
 
     @cached_property
     def validated(self) -> DataFrame:

@@ -13,12 +13,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.operators import chat, model, policy, quality, registry, remediation, reports, review, runs, usage, watch
+from runaudit.operators import chat, coverage, history, model, policy, quality, registry, remediation, reports, review, runs, usage, watch
 from runaudit.plans.analysis import DEFAULT_NOW, Analysis, ts
 from runaudit.session import store_root
 from runaudit.sources.store import TableStore, write_part
 from runaudit.sources.tables import InputTables
 
+# Tables that jobs only ever add rows to: each write stores its new rows alone.
+LOG_TABLES = ("llm_invocations", "watch_audit_log", "registry_rejections", "model_replies", "chat_answers")
 CURSOR_TIME = "2026-12-01 00:00:00"
 # The auditor's own analysis and watcher jobs, which it never audits.
 RESERVED_JOBS = [400000000000229, 400000000000331]
@@ -27,7 +29,7 @@ RESERVED_JOBS = [400000000000229, 400000000000331]
 def store_for(spark: SparkSession, folder: str) -> TableStore:
     """The store of audit tables derived from one input folder."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{store_root(spark)}/{tag}")
+    return TableStore(spark, f"{store_root(spark)}/{tag}", append_only=LOG_TABLES)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -100,6 +102,12 @@ def duration_anomalies(spark, folder, z: float = 3.5):
     return runs.duration_anomalies(write_part(duration_baselines(spark, folder), "baselines"), z)
 
 
+def duration_shifts(spark, folder):
+    """Since when a job is slower: the run from which its setup, queue, execution or total time stays at a
+    higher level."""
+    return runs.duration_shifts(_analysis(spark, folder).runs)
+
+
 def rollup_run_timeline(spark, folder):
     """One row per job and run from the hourly run timeline: start, end, result and number of periods,
     with the live listings where the timeline lags."""
@@ -184,6 +192,48 @@ def approx_input_customers(spark, folder):
     return quality.approx_input_customers(InputTables(spark, folder).customer_events)
 
 
+def customer_coverage(spark, folder, first_day: str | None = None, last_day: str | None = None):
+    """Per job and period, how many input customers got a value from at least one run.
+
+    Stores a small summary of each run first; ``coverage.customer_coverage``
+    answers other periods from the stored summaries alone.
+    """
+    a = _analysis(spark, folder)
+    store = store_for(spark, folder)
+    rows = materialize(coverage.summarize_runs(a.t.customer_events, a.t.customer_ltv, a.runs))
+    store.upsert("customer_sketches", rows, ["run_id"])
+    return coverage.customer_coverage(rows, first_day, last_day)
+
+
+def _report_history(a: Analysis) -> DataFrame:
+    """Verdict, score and end time of every report: no sources, diffs or policy texts."""
+    scored = quality.final_scores(a.wide.join(a.gate.select("source_run_id", "semantic_failed"), "source_run_id"))
+    return materialize(scored.join(a.audited.select("source_run_id", "source_job_id", "end_time"), "source_run_id"))
+
+
+def quality_incidents(spark, folder):
+    """When each job's results went bad, what failed, how bad it got, and which run ended it."""
+    a = _analysis(spark, folder)
+    return history.quality_incidents(_report_history(a), a.metrics)
+
+
+def release_ltv(spark, folder):
+    """Each job's customer values from its newest run that passed the audit.
+
+    Replaces the released rows of every reported job as a whole, and lists the
+    runs held back.
+    """
+    a = _analysis(spark, folder)
+    reported = _report_history(a)
+    released = history.released_runs(reported)
+    held = materialize(history.held_back_runs(reported, released))
+    rows = materialize(history.release_ltv(a.t.customer_ltv, released, held.where("released_run_id IS NOT NULL")))
+    store, jobs_ = store_for(spark, folder), reported.select("source_job_id")
+    store.replace_by_key("released_ltv", rows, jobs_, ["source_job_id"])
+    store.replace_by_key("held_back_runs", held, jobs_, ["source_job_id"])
+    return rows
+
+
 # --- sources and model review -----------------------------------------------
 
 def resolve_tasks(spark, folder):
@@ -320,7 +370,8 @@ def policy_drift(spark, folder):
     """Where the policy a report used differs from the policy now routed to its job, line by line."""
     a = _analysis(spark, folder)
     routes = policy.route_policies(a.t.watched_jobs, a.versions)
-    return policy.policy_drift(a.reports, routes, a.versions)
+    used = policy.with_policy(a.audited.select("source_run_id", "source_job_id"), a.versions)  # the policy of every report
+    return policy.policy_drift(used, routes, a.versions)
 
 
 # --- reports ----------------------------------------------------------------

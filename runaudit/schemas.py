@@ -65,6 +65,9 @@ STORED = {
     "watched_jobs": INPUTS["watched_jobs"],
     "customer_ltv": INPUTS["customer_ltv"],
     "model_replies": INPUTS["model_replies"],
+    "released_ltv": ("source_job_id long, customer_id long, ltv double, as_of_date date, source_run_id long, held_back long"),
+    "held_back_runs": "source_job_id long, source_run_id long, end_time timestamp, verdict string, released_run_id long",
+    "customer_sketches": "run_id long, job_id long, end_time timestamp, input_customers binary, written_customers binary",
     "watcher_state": ("job_id long, last_end_time timestamp, last_run_id long, last_checked_at timestamp, "
                       "status string"),
     "run_reports": ("report_id string, source_run_id long, source_job_id long, scenario string, "

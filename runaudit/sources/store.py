@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,6 +169,25 @@ def write_part(df: DataFrame, label: str = "part") -> DataFrame:
     from runaudit.session import ensure_checkpoint_dir
 
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/runaudit-parts/{label}-{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark)}/{_parts_folder(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@cache
+def _parts_name(application: str) -> str:
+    return f"runaudit-parts-{application}-{uuid.uuid4().hex[:8]}"
+
+
+def _parts_folder(spark: SparkSession) -> str:
+    """This application's own folder of parts; the random name keeps it apart from any other's."""
+    return _parts_name(spark.sparkContext.applicationId)
+
+
+def remove_parts(spark: SparkSession) -> None:
+    """Delete the parts that this application wrote. DataFrames that were not stored elsewhere cannot be read afterwards."""
+    from runaudit.session import ensure_checkpoint_dir
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{ensure_checkpoint_dir(spark)}/{_parts_folder(spark)}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,6 +1,7 @@
 """Reruns and second deliveries keep what earlier runs stored; all rows are made up for the tests."""
 
 import datetime as dt
+import os
 
 from runaudit.operators import model, policy, quality, runs, watch
 from runaudit.plans import jobs
@@ -114,3 +115,17 @@ def test_verdicts_are_compared_with_the_written_signs(spark):
                                  "source_run_id long, result_state string, semantic_verdict string")
     found = {tuple(r) for r in quality.judge_accuracy(events, ltv, gate).collect()}
     assert found == {(1, 1, 1, "PASS", "missed"), (2, 1, 0, "FAIL", "false_alarm"), (3, 1, 0, None, "undecided")}
+
+
+def test_parts_are_removed_and_logs_appended(spark, tmp_path):
+    from runaudit.sources.store import TableStore, remove_parts, write_part
+
+    part = write_part(spark.range(3))
+    folder = part.inputFiles()[0].rsplit("/", 2)[0].removeprefix("file://")
+    assert os.path.exists(folder)
+    remove_parts(spark)
+    assert not os.path.exists(folder) and write_part(spark.range(2)).count() == 2
+    store = TableStore(spark, str(tmp_path), {"log": "id long"}, append_only=("log",))
+    for last in (3, 5):
+        store.insert_if_absent("log", spark.range(last), ["id"])
+    assert [spark.read.parquet(f"{tmp_path}/log/{v}").count() for v in store.versions("log")] == [3, 2]
