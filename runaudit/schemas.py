@@ -87,6 +87,5 @@ STORED = {
     "registry_rejections": "seq long, job_id long, kind string, reject_reason string, event_time timestamp",
     "late_runs": ("run_id long, job_id long, end_time timestamp, listed_at timestamp, "
                   "cursor_end_time timestamp, cursor_run_id long"),
-    "seen_runs": "run_id long, job_id long, listed_at timestamp",
     "stream_requests": "source_run_id long, source_job_id long, scenario string, status string, listed_at timestamp",
 }
