@@ -17,6 +17,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it: for a helper column beside a caller's own."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def remainder(id_column: str, modulus: int):
     """crc32 of an id's decimal text, modulo ``modulus``; NULL for a NULL id."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % modulus

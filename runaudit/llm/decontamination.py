@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runaudit.llm.common import free_name
 from runaudit.sources.store import write_part
 
 WINDOW = 10
@@ -74,21 +75,22 @@ def match(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str =
     (ids of items with one, sorted as strings) and ``contaminated``.
     """
     key = F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.length(F.coalesce(F.col(text), F.lit(""))))
-    keyed = docs.withColumn("_doc", key)  # equal texts share one result
+    own, hit, names = (free_name(docs, name) for name in ("text_key", "hit_words", "item_names"))
+    keyed = docs.withColumn(own, key)  # equal texts share one result
     found_windows = write_part(windows(items, item_id, item_text, window).withColumn(
         "phrase_id", F.xxhash64("phrase")), "windows")
     phrases = write_part(found_windows.groupBy("phrase_id").agg(
         F.first("phrase").alias("phrase"), F.first("terms").alias("terms")), "phrases")
     vocabulary = write_part(phrases.select(F.explode("terms").alias("term")).distinct(), "vocabulary")
-    index = build_index(keyed.select("_doc", text), vocabulary, "_doc", text)
+    index = build_index(keyed.select(own, text), vocabulary, own, text)
     anchors = write_part(rarest_terms(phrases, index), "anchors")
     met = index.join(anchors, "term") \
         .select("doc", "phrase_id", "need", (F.col("position") - F.col("offset")).alias("start"), "offset").distinct() \
         .groupBy("doc", "phrase_id", "start").agg(F.count("*").alias("n"), F.first("need").alias("need")) \
         .where("n = need AND start >= 0")
     places = write_part(met.select("doc", "phrase_id", "start"), "places")
-    texts = keyed.join(places.select(F.col("doc").alias("_doc")).distinct(), "_doc", "left_semi") \
-        .dropDuplicates(["_doc"]).select(F.col("_doc").alias("doc"), words(F.col(text)).alias("words"))
+    texts = keyed.join(places.select(F.col("doc").alias(own)).distinct(), own, "left_semi") \
+        .dropDuplicates([own]).select(F.col(own).alias("doc"), words(F.col(text)).alias("words"))
     grouped = places.join(phrases.select("phrase_id", "phrase"), "phrase_id").groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("start", F.size("phrase").alias("size"), "phrase_id", "phrase"))).alias("places"))
     exact = grouped.join(texts, "doc").select("doc", F.filter(
@@ -103,12 +105,12 @@ def match(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str =
         .join(found_windows.select("phrase_id", F.col("item_id").cast("string").alias("item")).distinct(), "phrase_id") \
         .groupBy("doc").agg(F.sort_array(F.collect_set("item")).alias("items"))
     hits = write_part(exact.select("doc", covered.alias("n_hit")).join(named, "doc", "left")
-                      .withColumnRenamed("doc", "_doc"), "hits")
+                      .toDF(own, hit, names), "hits")
     rest = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", "contaminated")]
-    return keyed.join(hits.withColumnsRenamed({"n_hit": "_hit", "items": "_items"}), "_doc", "left").select(
+    return keyed.join(hits, own, "left").select(
         *[F.col(c) for c in rest], F.size(index_terms(F.col(text))).cast("long").alias("n_words"),
-        F.coalesce("_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("_items", F.array().cast("array<string>")).alias("items"), F.col("_hit").isNotNull().alias("contaminated"))
+        F.coalesce(hit, F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce(names, F.array().cast("array<string>")).alias("items"), F.col(hit).isNotNull().alias("contaminated"))
 
 
 def near(index: DataFrame, pairs: DataFrame, within: int) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runaudit.llm.common import in_tasks
+from runaudit.llm.common import free_name, in_tasks
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
@@ -123,5 +123,6 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text"
     def classify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
 
-    return docs.withColumn("_found", classify(F.col(text))).withColumn(pred, F.col("_found.lang")) \
-        .withColumn(score, F.col("_found.score")).drop("_found")
+    found = free_name(docs, "found")
+    return docs.withColumn(found, classify(F.col(text))).withColumn(pred, F.col(found)["lang"]) \
+        .withColumn(score, F.col(found)["score"]).drop(found)
