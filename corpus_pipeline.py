@@ -14,20 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runaudit.llm import decontamination, language, minhash, pieces, quality
-from runaudit.llm.common import table
+from runaudit.llm.common import free_name, table
 from runaudit.llm.queries import MODEL_FILE, learn_quality
 from runaudit.sources.store import write_part
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: NULL, empty, or without letters."""
-    found = language.identify(docs, language.learn_profiles(docs), pred="_pred", score="_score")
-    return found.where(F.col("_pred") != language.UNKNOWN).select(*docs.columns)
+    pred, score = free_name(docs, "pred"), free_name(docs, "score")
+    found = language.identify(docs, language.learn_profiles(docs), pred=pred, score=score)
+    return found.where(F.col(pred) != language.UNKNOWN).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier scores under 0.7."""
-    return quality.score(docs, learn_quality(spark, folder, docs), out="_score").where("_score >= 0.7").select(*docs.columns)
+    score = free_name(docs, "score")
+    return quality.score(docs, learn_quality(spark, folder, docs), out=score).where(F.col(score) >= 0.7).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,11 +38,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Ids may be NULL or repeat: rows are told apart by id and text, and a known id comes before NULL. Documents
     without words are near no other and stay.
     """
+    row = free_name(docs, "row")
     has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
-    keyed = docs.where(has_words).withColumn("_row", F.struct(
+    keyed = docs.where(has_words).withColumn(row, F.struct(
         F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("text_hash")))
-    kept = minhash.near_duplicates(keyed, percent=80, width=5, doc_id="_row").where("kept").select("_row")
-    return keyed.join(kept.distinct(), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns) \
+    kept = minhash.near_duplicates(keyed, percent=80, width=5, doc_id=row).where("kept").select(row)
+    return keyed.join(kept.distinct(), row, "left_semi").dropDuplicates([row]).select(*docs.columns) \
         .union(docs.where(~has_words))
 
 
