@@ -39,13 +39,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runaudit.llm.common import in_tasks
-from runaudit.llm.pieces import MARKER, TABLE_ROWS, chunks, separable
+from runaudit.llm.pieces import MARKER, chunks, separable
 from runaudit.sources.store import write_part
 
 #: How a byte-level vocabulary splits a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of text that a task aligns at a time; it bounds memory and changes no result.
 SLICE_BYTES = 1_500_000
+#: Distinct words at which a task starts its table anew; this bounds memory and changes no result.
+WORDS_HELD = 150_000
 #: A space between other white space, or between it and the end of the text.
 _SPACED = re.compile(r"\s (?:\s|\Z)")
 #: Links of a group beyond which its repeated tokens are counted before they are paired.
@@ -143,7 +145,7 @@ class Words(dict):
 
     def encode(self, texts: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
         """For each side the tokens of all texts and each text's first (and the end of the last); texts that come back whole."""
-        if len(self) > TABLE_ROWS:
+        if len(self) > WORDS_HELD:
             self.restart()
         words = [[t] if t and (self.whole or _SPACED.search(t)) else chunks(t) for t in texts]
         first = np.cumsum([0, *map(len, words)])
