@@ -9,17 +9,24 @@ those that may reach the threshold are confirmed on their full sets.
 
 Within a bucket, candidates are not all paired. Everyone is first compared to
 the bucket's hub, the class that meets most others. So a large group of copies
-costs one comparison per copy. Classes that this leaves in different components
-get signatures of eight times the length, whose estimates are nearly exact, and
-only those of them that may be linked across components are paired.
+costs one comparison per copy.
+
+Classes that this leaves in different components are looked up by their rarest
+shingles. Two sets that reach the threshold share one of the few rarest of each,
+and so early that the rest can still hold the overlap they need. So texts of a
+large group that each differ too much from all others hardly ever meet, and no
+link is lost. Those that meet are estimated and confirmed like the others.
 
 Sets are compared as 64-bit hashes. Only A to Z are lower-cased; words end at
 ASCII white space. A text with fewer words than a shingle is one shingle. NULL
-texts and texts without words have an empty set and no links.
+texts and texts without words have an empty set and no links. An id may repeat
+with other texts: each text keeps its own set.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,8 +37,8 @@ from runaudit.sources.store import write_part
 
 BANDS, ROWS = 21, 6
 MINIMA = BANDS * ROWS
-#: Signatures that a class gets when the first one leaves its component open.
-MORE = 8
+#: Counters that tell rare shingles from common ones. Shingles may share one: that costs time, but no link.
+COUNTERS = 1 << 20
 #: Standard deviations by which an estimate may fall short before a pair is dropped without a look at its sets.
 SLACK = 4.5
 
@@ -96,9 +103,9 @@ def signature(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pack(least), keys.view(np.int64)
 
 
-def long_signature(values: np.ndarray) -> np.ndarray:
-    """``MORE`` signatures in a row."""
-    return np.concatenate([pack(mix(minima(values, seed))) for seed in range(MORE)])
+def set_hash(values: np.ndarray) -> int | None:
+    """The same number for equal sets; None for an empty one."""
+    return int(mix(np.array([values.sum(), np.uint64(len(values))])).sum().view(np.int64)) if len(values) else None
 
 
 def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
@@ -107,7 +114,7 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             sets = [s for k in range(0, batch.num_rows, 500) for s in shingle_sets(batch.column(1).slice(k, 500), width)]
             found = [signature(s) if len(s) else (None, None) for s in sets]
-            node = [int(mix(np.array([s.sum(), np.uint64(len(s))])).sum().view(np.int64)) if len(s) else None for s in sets]
+            node = list(map(set_hash, sets))
             return pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(node, pa.int64()),
                  pa.array([f[0] for f in found], pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.list_(pa.int64()))],
@@ -119,24 +126,91 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame
     return in_tasks(source, make, f"doc_id {kind}, n_shingles long, node long, packed array<long>, bands array<long>")
 
 
-def full_sets(docs: DataFrame, width: int, signed: bool = False) -> DataFrame:
-    """``(node, shingles)`` of ``(node, text)``: the whole set as hashes, or its long signature."""
+def own_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and set of each ``(node, text)`` whose text is that of its class, not another text of the same id."""
+    nodes = batch.column(0).to_pylist()
+    for k in range(0, batch.num_rows, 500):
+        for at, values in enumerate(shingle_sets(batch.column(1).slice(k, 500), width), k):
+            if set_hash(values) == nodes[at]:
+                yield at, values
+
+
+def full_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``(node, shingles)`` of ``(node, text)``: the whole set as hashes."""
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sets = [s for k in range(0, batch.num_rows, 500) for s in shingle_sets(batch.column(1).slice(k, 500), width)]
-            rows = [long_signature(s) if signed else s.view(np.int64) for s in sets]
-            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], ["node", "shingles"])
+            own = list(own_sets(batch, width))
+            return pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array([at for at, _ in own], pa.int64())),
+                 pa.array([s.view(np.int64) for _, s in own], pa.list_(pa.int64()))], ["node", "shingles"])
         return step
 
     return in_tasks(docs.select("node", "text"), make, "node long, shingles array<long>")
 
 
-def estimate(a: str, b: str, groups: int) -> Column:
+def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How many sets of ``(node, text)`` hold the shingles of each counter: one small table, whatever the input."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, values in own_sets(batch, width):
+                np.add.at(count, (values % np.uint64(COUNTERS)).astype(np.int64), 1)
+        held = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(count[held])], ["counter", "n"])
+
+    counted = docs.select("node", "text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    count = np.zeros(COUNTERS, np.int32)
+    count[counted["counter"].to_numpy()] = np.minimum(counted["n"].to_numpy(), np.iinfo(np.int32).max)
+    return count
+
+
+def rarest(docs: DataFrame, width: int, percent: int, count: np.ndarray) -> DataFrame:
+    """``(node, component, size, term, at, indexed)``: the rarest shingles of each ``(node, text, component)``.
+
+    ``at`` is a shingle's place from the rarest on. A set reaches the threshold with a smaller one only if they
+    share one of these; the smaller set's is then ``indexed``. Shingles of one set alone are left out.
+    """
+    def make():
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows, terms, places, indexed, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)], []
+            for row, values in own_sets(batch, width):
+                size = len(values)
+                n = count[(values % np.uint64(COUNTERS)).astype(np.int64)]
+                order = np.lexsort((values, n))[:size + 1 + -size * percent // 100]
+                at = np.flatnonzero(n[order] > 1)
+                rows.append(np.full(len(at), row))
+                terms.append(values[order[at]].view(np.int64))
+                places.append(at)
+                indexed.append(at < size + 1 + -2 * size * percent // (100 + percent))
+                sizes.append(np.full(len(at), size))
+            row = pa.array(np.concatenate(rows))
+            return pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(2).take(row), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes])),
+                 pa.array(np.concatenate(terms)), pa.array(np.concatenate(places)), pa.array(np.concatenate(indexed))],
+                ["node", "component", "size", "term", "at", "indexed"])
+        return step
+
+    return in_tasks(docs.select("node", "text", "component"), make,
+                    "node long, component long, size long, term long, at long, indexed boolean")
+
+
+def meeting(classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of classes ``(node, text, component)`` of different components whose rarest shingles allow the threshold."""
+    x = write_part(rarest(classes, width, percent, shingle_counts(classes, width)), "rare-shingles")
+    y = x.where("indexed").select("term", F.col("node").alias("b"), F.col("component").alias("other"),
+                                  F.col("size").alias("smaller"), F.col("at").alias("place"))
+    overlap = F.least(F.col("size") - F.col("at"), F.col("smaller") - F.col("place"))  # at most, if this is the first they share
+    return x.join(y, "term").where(
+        (F.col("component") != F.col("other")) & (F.struct("smaller", "b") < F.struct("size", "node"))
+        & (F.col("smaller") * 100 >= F.col("size") * percent)
+        & (overlap * (100 + percent) >= (F.col("size") + F.col("smaller")) * percent)).select(F.col("node").alias("a"), "b").distinct()
+
+
+def estimate(a: str, b: str) -> Column:
     """Similarity by counted bits: two random bit pairs agree once in four."""
     differ = sum(F.bit_count(F.col(f"{a}.packed")[k].bitwiseXOR(F.col(f"{b}.packed")[k]).bitwiseOR(
-        F.col(f"{a}.packed")[k + 2].bitwiseXOR(F.col(f"{b}.packed")[k + 2])))
-        for g in range(groups) for k in (4 * g, 4 * g + 1))
-    return 1 - differ * (4 / (3 * MINIMA * groups))
+        F.col(f"{a}.packed")[k + 2].bitwiseXOR(F.col(f"{b}.packed")[k + 2]))) for k in (0, 1))
+    return 1 - differ * (4 / (3 * MINIMA))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, doc_id: str = "doc_id",
@@ -164,16 +238,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, doc_id:
     hubs = write_part(ranked.groupBy("bucket").agg(F.max(F.struct("degree", "x")).alias("hub"))
                       .select("bucket", F.col("hub.x").alias("y")), "hubs")
 
-    def likely(groups: int) -> Column:
-        """Whether sizes and estimate allow the threshold."""
-        return (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent) \
-            & (estimate("x", "y", groups) >= percent / 100 - SLACK * error / groups ** 0.5)
+    # whether sizes and estimate allow the threshold
+    likely = (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent) \
+        & (estimate("x", "y") >= percent / 100 - SLACK * error)
 
     def texts(of: DataFrame) -> DataFrame:
-        """``(node, text)``: one text for each class named."""
-        chosen = nodes.join(of, "node").select("node", F.col("least").alias("doc_id"))
+        """``of`` with a text for each class named."""
+        chosen = nodes.select("node", F.col("least").alias("doc_id")).join(of, "node")
         rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-        return rows.join(chosen, "doc_id").select("node", "text")
+        return rows.join(chosen, "doc_id").drop("doc_id")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = write_part(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
@@ -186,20 +259,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, doc_id:
         return both.where(common * 100 >= (F.size("s") + F.size("t") - common) * percent).select("a", "b")
 
     to_hub = entries.join(hubs, "bucket").where("x.node <> y.node")
-    links = write_part(confirmed(to_hub.where(likely(1))), "links")
+    links = write_part(confirmed(to_hub.where(likely)), "links")
     label = write_part(components(links), "components")
-    named = entries.select("bucket", F.col("x.node").alias("node"), F.col("x.size").alias("size")).join(label, "node", "left") \
+    named = entries.select("bucket", F.col("x.node").alias("node")).join(label, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     open_ = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("bucket")
-    left = write_part(named.join(open_, "bucket", "left_semi"), "unsettled")
-    longer = write_part(full_sets(texts(left.select("node").distinct()), width, signed=True)
-                        .join(nodes.select("node", "bands"), "node"), "signatures")
-    left = left.join(longer, "node").select("bucket", "component", F.struct(
-        "node", "size", F.col("shingles").alias("packed"), "bands").alias("x"))
-    l, r = left, left.withColumnsRenamed({"component": "other", "x": "y"})
-    first_shared = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("bucket")
-    across = l.join(r, "bucket").where((F.col("component") < F.col("other")) & likely(1) & likely(MORE) & first_shared)
+    left = write_part(texts(named.join(open_, "bucket", "left_semi").select("node", "component").distinct()), "unsettled")
+    across = meeting(left, width, percent).join(nodes.select(F.col("node").alias("a"), member.alias("x")), "a") \
+        .join(nodes.select(F.col("node").alias("b"), member.alias("y")), "b").where(likely)
     links = write_part(links.union(confirmed(across)), "links")
     label = components(links)
     ids = nodes.select("node", "least").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))

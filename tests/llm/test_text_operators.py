@@ -8,6 +8,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from runaudit.llm import (decontamination, html_text, language, licences, minhash, pieces, quality, queries, toxicity,
@@ -116,6 +117,32 @@ def test_near_duplicate_texts_match_all_pairs(spark):
     assert sorted(rows(minhash.near_duplicates(docs, 85, 3))) == groups_by_pairs(texts, 85, 3)
 
 
+def test_texts_just_too_different_hardly_meet(spark):
+    """Made-up copies that share 78 per cent of their shingles with each other, and one pair that shares 97."""
+    rng = random.Random(4)
+    base = [f"w{k}" for k in range(500)]
+    texts = []
+    for k in range(300):
+        copy = list(base)
+        for at in rng.sample(range(0, 500, 3), 21):
+            copy[at] = f"own{k}-{at}"
+        texts.append(copy)
+    texts.append([*texts[7][:250], "other", *texts[7][251:]])
+    sets = [minhash.shingle_sets(pa.array([" ".join(t)]), 3)[0] for t in texts]
+    nodes = [minhash.set_hash(s) for s in sets]
+    classes = spark.createDataFrame([(n, " ".join(t), n) for n, t in zip(nodes, texts, strict=True)], "node long, text string, component long")
+    met = {frozenset(r) for r in rows(minhash.meeting(classes, 3, 85))}
+    assert frozenset((nodes[7], nodes[300])) in met
+    assert len(met) < len(texts)
+
+
+def test_an_id_with_several_texts(spark):
+    """Made-up rows: the first id names two texts, and only one of them has a near copy."""
+    a, b = " ".join(f"a{k}" for k in range(100)), " ".join(f"b{k}" for k in range(100))
+    found = rows(minhash.near_duplicates(docs_of(spark, [(1, a), (1, b), (2, b + " end"), (3, a + " end"), (4, "b0 b1 b2")]), 85, 3))
+    assert sorted(found) == [(1, 98, 1, True), (1, 98, 1, True), (2, 99, 1, False), (3, 99, 1, False), (4, 1, 4, True)]
+
+
 def test_near_duplicate_texts_of_odd_tables(spark):
     found = minhash.near_duplicates(docs_of(spark, ODD), 80, 5)
     assert found.count() == len(ODD) and found.where("doc_id = 5 AND kept").count() == 2
