@@ -8,6 +8,7 @@ small table.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import yaml
 from pyspark.sql import Column, DataFrame, Window
@@ -199,3 +200,49 @@ def policy_drift(reports: DataFrame, routes: DataFrame, versions: DataFrame,
     return joined.join(changes, pair, "left").select(
         "source_run_id", *pair, (~F.col("report_policy_hash").eqNullSafe(F.col("current_policy_hash"))).alias("drifted"),
         F.coalesce("added", empty).alias("added_lines"), F.coalesce("removed", empty).alias("removed_lines"))
+
+
+def line_changes(old: list[str], new: list[str]) -> list[tuple[str, int | None, int | None, str]]:
+    """The fewest lines to remove from ``old`` and add to it that give ``new``: ``(change, old line, new line, text)``.
+
+    The other lines are a longest common subsequence. A line that moved is
+    removed in one place and added in the other; at one place, removals come first.
+    """
+    numbers: dict[str, int] = {}
+    a, b = (np.array([numbers.setdefault(line, len(numbers)) for line in text], np.int64) for text in (old, new))
+    common = np.zeros(len(b) + 1, np.int64)  # lines that what is left of both texts has in common, by place in the new one
+    remove = []
+    for line in a[::-1]:
+        below, common = common, common.copy()
+        common[:-1] = np.maximum(below[:-1], below[1:] + (b == line))
+        common = np.maximum.accumulate(common[::-1])[::-1]
+        remove.append(below[:-1] >= common[1:])
+    remove.reverse()
+    i = j = 0
+    changes = []
+    while i < len(a) or j < len(b):
+        if i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        elif j == len(b) or (i < len(a) and remove[i][j]):
+            i += 1
+            changes.append(("removed", i, None, old[i - 1]))
+        else:
+            j += 1
+            changes.append(("added", None, j, new[j - 1]))
+    return changes
+
+
+def policy_changes(drift: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each changed line between the policies of ``drift``, in order, with the number of reports it concerns.
+
+    Thousands of reports share a few pairs of policies, so each pair is compared once. ``report_line`` numbers the
+    lines of the policy that the reports used, ``current_line`` those of the one now in force, both from 1.
+    """
+    texts = versions.select("policy_hash", F.split("policy_snapshot", "\n").alias("lines")).dropDuplicates(["policy_hash"])
+    pair = ["report_policy_hash", "current_policy_hash"]
+    compare = F.udf(lambda old, new: line_changes(old, new), "array<struct<change string, report_line int, current_line int, text string>>")
+    pairs = drift.where("drifted").groupBy(*pair).agg(F.count("*").alias("n_reports"))
+    for name in pair:
+        pairs = pairs.join(texts.select(F.col("policy_hash").alias(name), F.col("lines").alias(f"{name}_lines")), name)
+    return pairs.select(*pair, "n_reports", F.posexplode(compare(*[f"{name}_lines" for name in pair])).alias("at", "line")) \
+        .select(*pair, (F.col("at") + 1).alias("change_no"), "line.*", "n_reports")

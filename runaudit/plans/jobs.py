@@ -48,7 +48,7 @@ def _analysis(spark: SparkSession, folder: str, now=DEFAULT_NOW, only: DataFrame
     tables = InputTables(spark, folder)
     if only is not None:
         few = tables.analysis_requests.join(only.select("source_run_id").distinct(), "source_run_id", "left_semi")
-        tables = InputTables(spark, folder, {"analysis_requests": materialize(few)})
+        tables = tables.of_requests(materialize(few))
     return Analysis(tables, now=now)
 
 
@@ -374,6 +374,13 @@ def policy_drift(spark, folder):
     return policy.policy_drift(used, routes, a.versions)
 
 
+def policy_changes(spark, folder):
+    """What changed, line by line, between the policy that reports used and the one now routed to their jobs,
+    and how many reports each change concerns."""
+    drift = policy_drift(spark, folder)
+    return policy.policy_changes(drift, policy.policy_versions(InputTables(spark, folder).policy_files))
+
+
 # --- reports ----------------------------------------------------------------
 
 def run_evidence(spark, folder):

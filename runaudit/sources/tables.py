@@ -36,6 +36,16 @@ class InputTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def of_requests(self, requests: DataFrame) -> InputTables:
+        """The same tables with ``requests`` as their queue, and only its runs in the tables that grow with the runs.
+
+        So what is aggregated per run costs as much as the requests do, however long the history is.
+        """
+        wanted = requests.select("source_run_id").distinct()
+        few = {name: self[name].join(wanted, "source_run_id", "left_semi") for name in ("customer_ltv", "customer_events", "model_replies")}
+        few["raw_runs"] = self.raw_runs.join(wanted.withColumnRenamed("source_run_id", "run_id"), "run_id", "left_semi")
+        return InputTables(self.spark, self.folder, {**self._cache, **few, "analysis_requests": requests})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = typed_table(self.spark, self.path(name), INPUTS[name])

@@ -1,5 +1,9 @@
 """Policies read whole, and runs scored under other limits; worked out by hand from made-up policies and runs."""
 
+import itertools
+
+import pytest
+
 from runaudit.operators import policy
 
 
@@ -17,6 +21,41 @@ def test_rules_with_colons_stay_whole(spark):
     assert [r.semantic_rules for r in versions(spark, "a: [", "", "- x", "semantics: 3").collect()] == [0, 0, 0, 0]
 
 
+@pytest.mark.parametrize(("old", "new", "changes"), [
+    ("abc", "abc", []),
+    ("", "ab", [("added", None, 1, "a"), ("added", None, 2, "b")]),
+    ("ab", "", [("removed", 1, None, "a"), ("removed", 2, None, "b")]),
+    ("abc", "axc", [("removed", 2, None, "b"), ("added", None, 2, "x")]),              # changed
+    ("abcd", "bcda", [("removed", 1, None, "a"), ("added", None, 4, "a")]),            # moved
+    ("aba", "abaa", [("added", None, 4, "a")]),                                        # repeated once more
+    ("xaxbx", "ab", [("removed", 1, None, "x"), ("removed", 3, None, "x"), ("removed", 5, None, "x")]),
+])
+def test_changed_lines_in_order(old, new, changes):
+    assert policy.line_changes(list(old), list(new)) == changes
+
+
+def test_no_text_needs_more_changes_than_necessary():
+    """All texts of up to four lines of two kinds, against the longest subsequence found by trying all."""
+    texts = ["".join(t) for n in range(5) for t in itertools.product("ab", repeat=n)]
+    parts = {t: {"".join(p) for n in range(len(t) + 1) for p in itertools.combinations(t, n)} for t in texts}
+    for old, new in itertools.product(texts, texts):
+        changes = policy.line_changes(list(old), list(new))
+        gone, come = ({c[k] for c in changes if c[k]} for k in (1, 2))
+        kept = [c for k, c in enumerate(old, 1) if k not in gone]
+        assert kept == [c for k, c in enumerate(new, 1) if k not in come]
+        assert len(kept) == max(map(len, parts[old] & parts[new]))
+
+
+def test_each_pair_of_policies_is_compared_once(spark):
+    found = versions(spark, "version: 1\na: 1\nb: 2", "version: 2\nb: 2\na: 1")
+    hashes = {r.policy_version: r.policy_hash for r in found.collect()}
+    one, two = hashes["1"], hashes["2"]
+    drift = spark.createDataFrame([(one, two, True), (one, two, True), (one, one, False)],
+                                  "report_policy_hash string, current_policy_hash string, drifted boolean")
+    assert [tuple(r) for r in policy.policy_changes(drift, found).orderBy("change_no").collect()] == [
+        (one, two, 1, "removed", 1, None, "version: 1", 2), (one, two, 2, "removed", 2, None, "a: 1", 2),
+        (one, two, 3, "added", None, 1, "version: 2", 2), (one, two, 4, "added", None, 3, "a: 1", 2)]
+
 
 def test_impact_of_other_limits(spark):
     strict = "version: strict\ndata_quality:\n  minimum_completeness_ratio: 1\n  maximum_freshness_days: 0\n"
