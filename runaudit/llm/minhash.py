@@ -13,9 +13,11 @@ costs one comparison per copy.
 
 Classes that this leaves in different components are looked up by their rarest
 shingles. Two sets that reach the threshold share one of the few rarest of each,
-and so early that the rest can still hold the overlap they need. So texts of a
-large group that each differ too much from all others hardly ever meet, and no
-link is lost. Those that meet are estimated and confirmed like the others.
+and so early that the rest can still hold the overlap they need. So no link is
+lost, and texts of a large group that are well under the threshold do not meet
+(for 85 per cent, those up to about 72). Closer ones do meet, pair by pair, unless
+links to a common text have joined them before. Those that meet are estimated and
+confirmed like the others.
 
 Sets are compared as 64-bit hashes. Only A to Z are lower-cased; words end at
 ASCII white space. A text with fewer words than a shingle is one shingle. NULL

@@ -117,8 +117,8 @@ def test_near_duplicate_texts_match_all_pairs(spark):
     assert sorted(rows(minhash.near_duplicates(docs, 85, 3))) == groups_by_pairs(texts, 85, 3)
 
 
-def test_texts_just_too_different_hardly_meet(spark):
-    """Made-up copies that share 78 per cent of their shingles with each other, and one pair that shares 97."""
+def test_copies_well_under_the_threshold_do_not_meet(spark):
+    """Made-up copies of one text, about 64 per cent similar to each other, and one pair far above the threshold."""
     rng = random.Random(4)
     base = [f"w{k}" for k in range(500)]
     texts = []
@@ -131,9 +131,7 @@ def test_texts_just_too_different_hardly_meet(spark):
     sets = [minhash.shingle_sets(pa.array([" ".join(t)]), 3)[0] for t in texts]
     nodes = [minhash.set_hash(s) for s in sets]
     classes = spark.createDataFrame([(n, " ".join(t), n) for n, t in zip(nodes, texts, strict=True)], "node long, text string, component long")
-    met = {frozenset(r) for r in rows(minhash.meeting(classes, 3, 85))}
-    assert frozenset((nodes[7], nodes[300])) in met
-    assert len(met) < len(texts)
+    assert [set(r) for r in rows(minhash.meeting(classes, 3, 85))] == [{nodes[7], nodes[300]}]
 
 
 def test_an_id_with_several_texts(spark):
